@@ -216,17 +216,19 @@ def serving_transactions(deduped: DataFrame) -> DataFrame:
     )
 
 
-NEWEST_FIRST = [F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
+def newest_first() -> list[Column]:
+    """Newest transaction first; ties by transaction id ascending."""
+    return [F.col("transaction_date").desc_nulls_last(), F.col("transaction_id").asc_nulls_last()]
 
 
 def list_newest(serving: DataFrame) -> DataFrame:
     """Every serving transaction with its 1-based place, newest first, ties by id."""
-    return with_position(serving, NEWEST_FIRST)
+    return with_position(serving, newest_first())
 
 
 def paginate(serving: DataFrame, page_number: int, page_size: int = 10) -> DataFrame:
     """One page of the newest-first list with the total row count."""
-    return page(serving, NEWEST_FIRST, page_number, page_size)
+    return page(serving, newest_first(), page_number, page_size)
 
 
 def transaction_summary(filtered: DataFrame) -> DataFrame:
