@@ -93,3 +93,21 @@ def test_click_decoding_and_typing(spark, data_dir, folder):
         assert r.cost == cost
         band = "high" if cost is None or cost >= oracles.Decimal("0.70") else "medium" if cost >= oracles.Decimal("0.30") else "low"
         assert r.cost_category == band
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_personal_data_counts_match_python_regex(spark, data_dir, folder):
+    import re
+
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
+    octet = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|0[0-9]{2})"
+    ipv4 = re.compile(rf"(?<![0-9.]){octet}\.{octet}\.{octet}\.{octet}(?![0-9.])")
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for table, cols in (("shoppers", ["name", "email"]), ("access_lines", ["line"]), ("post_files", ["body"])):
+        frame = pd.read_parquet(os.path.join(root, f"{table}.parquet"))
+        for c in cols:
+            vals = [v for v in frame[c] if v is not None]
+            want[f"{table}.{c}"] = (len(vals), sum(bool(email.search(v)) for v in vals), sum(bool(ipv4.search(v)) for v in vals))
+    got = {r.column: (r.scanned, r.with_email, r.with_ipv4) for r in jobs.detect_personal_data(spark, root).collect()}
+    assert got == want

@@ -157,9 +157,11 @@ def export_subject_data(
 
 
 # Personal-data patterns.  E-mail: letters, digits or ._%+- before '@', then a
-# domain ending in a dot and two or more letters.  IPv4: four numbers of 0 to
-# 255 separated by dots, not touching another digit or dot.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# domain ending in a dot and two or more letters.  The match may only start
+# where a run of local-part characters starts, which finds the same addresses
+# but keeps the scan linear on long words.  IPv4: four numbers of 0 to 255
+# separated by dots, not touching another digit or dot.
+EMAIL_PATTERN = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 IPV4_PATTERN = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?![0-9.])"
 
 

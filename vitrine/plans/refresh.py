@@ -171,9 +171,15 @@ def gold_refresh(
         "serving_web_logs": hourly,
         "serving_campaigns": campaigns.campaign_totals(first_clicks),
     }
+    # The serving web-log table holds the same rows as the gold one; copy the
+    # written table rather than parsing the logs a second time.
+    copies = {"serving_web_logs": "gold_web_logs"}
     report = []
     for name in GOLD_TABLES:
         df = tables[name]
+        if name in copies:
+            source = os.path.join(gold_root, copies[name])
+            df = spark.read.parquet(source).select(*weblogs.HOURLY_COLUMNS)
         path = os.path.join(gold_root, name)
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))

@@ -24,17 +24,37 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 LOG_COLUMNS = ["ip", "timestamp", "method", "path", "protocol", "status", "bytes", "referer", "user_agent"]
 
 
+# Field separator for the one-pass rewrite; a line holding it takes the slower
+# per-field path, so correctness never depends on it being absent.
+SEP = "\u0001"
+REWRITE = "".join(SEP + f"${i}" for i in range(1, 9))
+
+
+def _fields(line):
+    """The eight grammar groups of a line, or null when the line does not match.
+
+    One regex pass rewrites a matching line into its groups joined by a
+    separator; only when a group itself holds the separator are the groups
+    extracted one by one.
+    """
+    rewritten = F.regexp_replace(line, LOG_LINE + "(?s:.*)$", REWRITE)
+    matched = rewritten.startswith(SEP) & ~line.startswith(SEP)
+    parts = F.split(F.substring(rewritten, 2, 1 << 30), SEP, -1)
+    slow = F.array(*[F.regexp_extract(line, LOG_LINE, i) for i in range(1, 9)])
+    return F.when(matched, F.when(F.size(parts) == 8, parts).otherwise(slow))
+
+
 def classify_log_lines(lines: DataFrame, line_col: str = "line", apply_offset: bool = False) -> DataFrame:
     """Every input row with the nine parsed columns and a ``reject_reason``.
 
     ``reject_reason`` is null for accepted lines.
     """
     line = F.col(line_col)
+    staged = lines.select("*", _fields(line).alias("_g"))
 
     def grp(i: int):
-        return F.regexp_extract(line, LOG_LINE, i)
+        return F.get(F.col("_g"), i - 1)
 
-    ip = grp(1)
     request = F.split(grp(4), " ", -1)
     ts = F.try_to_timestamp(grp(2), F.lit(LOG_TIME_FORMAT))
     if apply_offset:
@@ -43,21 +63,19 @@ def classify_log_lines(lines: DataFrame, line_col: str = "line", apply_offset: b
             F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 4, 2).cast("int")
         ) * F.when(F.substring(offset, 1, 1) == "-", -1).otherwise(1)
         ts = ts - F.make_dt_interval(F.lit(0), F.lit(0), minutes)
-    status = grp(5).try_cast("int")
-    size = grp(6).try_cast("bigint")
-    parsed = lines.select(
+    parsed = staged.select(
         "*",
-        ip.alias("ip"),
+        grp(1).alias("ip"),
         ts.alias("timestamp"),
         F.when(F.size(request) == 3, request).alias("_request"),
-        status.alias("status"),
-        size.alias("bytes"),
+        grp(5).try_cast("int").alias("status"),
+        grp(6).try_cast("bigint").alias("bytes"),
         grp(7).alias("referer"),
         grp(8).alias("user_agent"),
     )
     reason = (
         F.when(F.trim(line) == "", F.lit("empty_line"))
-        .when(F.col("ip") == "", F.lit("no_grammar_match"))
+        .when(F.col("_g").isNull(), F.lit("no_grammar_match"))
         .when(F.col("_request").isNull(), F.lit("request_not_three_parts"))
         .when(F.col("timestamp").isNull(), F.lit("invalid_time"))
         .when(F.col("status").isNull() | F.col("bytes").isNull(), F.lit("number_out_of_range"))
