@@ -50,7 +50,10 @@ def classify_log_lines(lines: DataFrame, line_col: str = "line", apply_offset: b
     ``reject_reason`` is null for accepted lines.
     """
     line = F.col(line_col)
-    staged = lines.select("*", _fields(line).alias("_g"))
+    # The groups feed a dozen expressions and the reject filter.  Producing
+    # them through a generator makes Spark evaluate the regex once per line
+    # instead of inlining it into every use.
+    staged = lines.select("*", F.explode(F.array(_fields(line))).alias("_g"))
 
     def grp(i: int):
         return F.get(F.col("_g"), i - 1)
