@@ -94,10 +94,20 @@ def bronze_refresh(
     stamp = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
     report: list[tuple] = []
 
-    def promote(name: str, rows_in: DataFrame, kept: DataFrame, quarantined: DataFrame) -> None:
+    def promote(name: str, source: DataFrame, build, quarantined: DataFrame, observe_input: bool = True) -> None:
+        """Write quarantine and kept rows; count the input while the kept rows are written.
+
+        ``observe_input`` is off when ``build`` reads its input twice, in
+        which case the input is counted on its own.
+        """
         q = write_counted(quarantined, os.path.join(bronze_root, "quarantine", name))
-        n_in = rows_in.count()
+        if observe_input:
+            seen = Observation()
+            kept = build(source.observe(seen, F.count(F.lit(1)).alias("n")))
+        else:
+            kept = build(source)
         written = write_counted(kept.withColumn("load_time", stamp), os.path.join(bronze_root, name))
+        n_in = int(seen.get["n"]) if observe_input else source.count()
         report.append((name, n_in, written, q))
 
     # transactions: critical fields present, then the latest version per id.
@@ -105,32 +115,51 @@ def bronze_refresh(
     missing = tx.filter(
         F.col("transaction_id").isNull() | F.col("customer_id").isNull() | F.col("amount").isNull() | F.col("transaction_date").isNull()
     ).withColumn("reason", F.lit("missing_critical_field"))
-    kept_tx = transactions.dedup_transactions(transactions.drop_null_critical(tx)).withColumn("source", F.lit("shop_db.transactions"))
-    promote("transactions", tx, kept_tx, missing)
+    promote(
+        "transactions",
+        tx,
+        lambda src: transactions.dedup_transactions(transactions.drop_null_critical(src)).withColumn(
+            "source", F.lit("shop_db.transactions")
+        ),
+        missing,
+    )
 
     # web logs: parsed lines, exact duplicates removed, keeping the server name.
     classified = access_log.classify_log_lines(access_lines)
     parsed = classified.filter(F.col("reject_reason").isNull())
-    # An entry seen on several servers keeps one row; the smallest server name is recorded.
-    logs = parsed.groupBy(*access_log.LOG_COLUMNS).agg(F.min("source").alias("source"))
     bad_logs = classified.filter(F.col("reject_reason").isNotNull()).select(
         "source", "received_at", "line", F.col("reject_reason").alias("reason")
     )
-    promote("web_logs", parsed, logs, bad_logs)
+    # An entry seen on several servers keeps one row; the smallest server name is recorded.
+    promote(
+        "web_logs",
+        parsed,
+        lambda src: src.groupBy(*access_log.LOG_COLUMNS).agg(F.min("source").alias("source")),
+        bad_logs,
+    )
 
     # posts: one row per post id, keeping the source file of the survivor.
     accepted, rejected = social_json.parse_post_files(post_files)
-    best = transactions.keep_greatest(accepted, "post_id", ["likes", "file_name"]).withColumnRenamed("file_name", "source")
-    promote("posts", accepted, best, rejected)
+    promote(
+        "posts",
+        accepted,
+        lambda src: transactions.keep_greatest(src, "post_id", ["likes", "file_name"]).withColumnRenamed("file_name", "source"),
+        rejected,
+    )
 
     # clicks: first delivery per click id, source is the topic partition.
     decoded = clicks.decode_messages(click_messages, ["topic", "partition", "offset", "broker_time"])
     typed = clicks.type_clicks(decoded)
-    firsts = campaigns.dedup_clicks(typed).withColumn("source", F.concat_ws("/", "topic", F.col("partition").cast("string")))
     undecodable = typed.filter(F.col("click_id").isNull()).select(
         "topic", "partition", "offset", F.lit("undecodable_message").alias("reason")
     )
-    promote("clicks", decoded, firsts, undecodable)
+    promote(
+        "clicks",
+        typed,
+        lambda src: campaigns.dedup_clicks(src).withColumn("source", F.concat_ws("/", "topic", F.col("partition").cast("string"))),
+        undecodable,
+        observe_input=False,
+    )
     return _report(spark, report, "dataset string, rows_in bigint, rows_written bigint, rows_quarantined bigint")
 
 
