@@ -31,14 +31,30 @@ def shared_dir(spark: SparkSession) -> str:
     the session names none (a local session, as in tests) is a fresh local
     folder made and registered, so that later calls share it.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get(CHECKPOINT_CONF, None) or _context_checkpoint_dir(spark)
     if not base:
         base = tempfile.mkdtemp(prefix="vitrine-")
         spark.conf.set(CHECKPOINT_CONF, base)
-        spark.sparkContext.setCheckpointDir(base)
+        _set_context_checkpoint_dir(spark, base)
     return base
 
 
+def _context_checkpoint_dir(spark: SparkSession):
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the
+        # folder in the session configuration only.
+        return None
+
+
+def _set_context_checkpoint_dir(spark: SparkSession, base: str) -> None:
+    try:
+        spark.sparkContext.setCheckpointDir(base)
+    except Exception:
+        pass
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     base = shared_dir(spark)

@@ -26,12 +26,22 @@ from vitrine.sources import access_log, clicks, social_json, sql_dump
 # ---------------------------------------------------------------- sources
 
 
+def _land_raw(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Parse one feed once, land its table and quarantine, and return the table."""
+    classified, reason, table, quarantine = refresh.classified_feed(
+        feed,
+        read_table(spark, root, "dump_lines"),
+        read_table(spark, root, "access_lines"),
+        read_table(spark, root, "post_files"),
+    )
+    path = os.path.join(fresh_dir(spark, "raw"), feed)
+    refresh.land_feed(classified, reason, table, quarantine, path)
+    return sinks.read_landed(spark, path, sinks.ACCEPTED, table)
+
+
 def ingest_sql_dump(spark: SparkSession, root: str) -> DataFrame:
     """Transactions tuples of the SQL dumps as typed rows; rejects go to quarantine."""
-    rows, rejects = sql_dump.load_dump(read_table(spark, root, "dump_lines"), sql_dump.TRANSACTIONS)
-    out = fresh_dir(spark, "raw-transactions")
-    sinks.overwrite(rejects, os.path.join(out, "quarantine"))
-    return sinks.land(rows, os.path.join(out, "table"))
+    return _land_raw(spark, root, "transactions")
 
 
 def ingest_sql_dump_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +63,7 @@ def web_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Parsed access logs, landed in raw with malformed lines quarantined."""
-    logs, rejects = access_log.parse_access_log(read_table(spark, root, "access_lines"))
-    out = fresh_dir(spark, "raw-web-logs")
-    sinks.overwrite(rejects, os.path.join(out, "quarantine"))
-    return sinks.land(logs, os.path.join(out, "table"))
+    return _land_raw(spark, root, "web_logs")
 
 
 def reject_malformed_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -73,10 +80,7 @@ def social_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_social_json(spark: SparkSession, root: str) -> DataFrame:
     """Posts unnested from the post files, landed in raw with rejects quarantined."""
-    rows, rejects = social_json.parse_post_files(read_table(spark, root, "post_files"))
-    out = fresh_dir(spark, "raw-posts")
-    sinks.overwrite(rejects, os.path.join(out, "quarantine"))
-    return sinks.land(rows, os.path.join(out, "table"))
+    return _land_raw(spark, root, "posts")
 
 
 def decode_click_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,6 @@ overwrite (so reruns add nothing), and reports row counts gathered with
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,29 +29,49 @@ def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+RAW_FEEDS = ("transactions", "posts", "web_logs")
+
+
+def classified_feed(name: str, dump_lines: DataFrame, access_lines: DataFrame, post_files: DataFrame):
+    """``(classified rows, reason column, table columns, quarantine columns)`` of one raw feed."""
+    if name == "transactions":
+        tuples = sql_dump.dump_tuples(dump_lines, ["transactions"])
+        classified = sql_dump.classify_table(tuples, sql_dump.TRANSACTIONS)
+        table = ["dump_file", *[n for n, _ in sql_dump.TRANSACTIONS.columns]]
+        return classified, "reason", table, ["dump_file", "table_name", "reason"]
+    if name == "posts":
+        classified = social_json.classify_posts(post_files)
+        return classified, "reason", ["file_name", *social_json.POST_COLUMNS], ["file_name", "post_id", "reason"]
+    if name == "web_logs":
+        classified = access_log.classify_log_lines(access_lines)
+        return classified, "reject_reason", access_log.LOG_COLUMNS, ["source", "received_at", "line", "reason"]
+    raise ValueError(f"unknown raw feed {name!r}")
+
+
+def land_feed(classified: DataFrame, reason: str, table: list[str], quarantine: list[str], path: str) -> tuple[int, int]:
+    """Land one feed: the raw table and its quarantine, from a single parse."""
+    if "reason" in quarantine and reason != "reason":
+        classified = classified.withColumnRenamed(reason, "reason")
+        reason = "reason"
+    return sinks.land_classified(classified, path, reason, table, quarantine)
+
+
 def raw_ingest_batch(
     spark: SparkSession, dump_lines: DataFrame, access_lines: DataFrame, post_files: DataFrame, raw_root: str
 ) -> DataFrame:
     """Land transactions, posts and web logs in raw, in that order; rejects go to quarantine.
 
-    A failure in one feed stops the job before the later feeds.  Returns
-    ``dataset, rows_written, rows_rejected`` per feed.
+    Each feed is parsed once: its accepted rows land in
+    ``<raw_root>/<feed>/outcome=accepted`` and its rejects, with a reason, in
+    ``<raw_root>/<feed>/outcome=rejected``.  A failure in one feed stops the
+    job before the later feeds.  Returns ``dataset, rows_written,
+    rows_rejected`` per feed.
     """
     report: list[tuple] = []
-
-    def feed(name: str, build: Callable[[], tuple[DataFrame, DataFrame]]) -> None:
-        rows, rejects = build()
-        written = write_counted(rows, os.path.join(raw_root, name))
-        rejected = write_counted(rejects, os.path.join(raw_root, "quarantine", name))
+    for name in RAW_FEEDS:
+        classified, reason, table, quarantine = classified_feed(name, dump_lines, access_lines, post_files)
+        written, rejected = land_feed(classified, reason, table, quarantine, os.path.join(raw_root, name))
         report.append((name, written, rejected))
-
-    def dump_feed():
-        tuples = sql_dump.dump_tuples(dump_lines, ["transactions"])
-        return sql_dump.load_table(tuples, sql_dump.TRANSACTIONS)
-
-    feed("transactions", dump_feed)
-    feed("posts", lambda: social_json.parse_post_files(post_files))
-    feed("web_logs", lambda: access_log.parse_access_log(access_lines))
     return _report(spark, report, "dataset string, rows_written bigint, rows_rejected bigint")
 
 

@@ -46,3 +46,61 @@ def write_partitioned(
         )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+def land_classified(
+    classified: DataFrame,
+    path: str,
+    reason_col: str,
+    accepted_cols: Sequence[str],
+    rejected_cols: Sequence[str],
+    codec: str = "snappy",
+) -> tuple[int, int]:
+    """Write accepted rows and rejects of one parse in a single pass.
+
+    Rows land under ``<path>/outcome=accepted`` (the table's columns) and
+    ``<path>/outcome=rejected`` (the quarantine's columns, with the reason),
+    so the feed is parsed once instead of once per output.  Returns the
+    numbers of accepted and rejected rows, counted during the write.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    ok = F.col(reason_col).isNull()
+    names = list(dict.fromkeys([*accepted_cols, *rejected_cols]))
+    cols = []
+    for c in names:
+        src = F.col(reason_col) if c == "reason" and "reason" not in classified.columns else F.col(c)
+        keep_on_accept = c in accepted_cols
+        keep_on_reject = c in rejected_cols
+        if keep_on_accept and keep_on_reject:
+            cols.append(src.alias(c))
+        elif keep_on_accept:
+            cols.append(F.when(ok, src).alias(c))
+        else:
+            cols.append(F.when(~ok, src).alias(c))
+    outcome = F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome")
+    seen = Observation()
+    out = classified.select(*cols, outcome).observe(
+        seen, F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")
+    )
+    out.repartition("outcome").write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(path)
+    got = seen.get
+    return int(got["accepted"]), int(got["rejected"])
+
+
+def read_landed(spark: SparkSession, path: str, outcome: str, columns: Sequence[str]) -> DataFrame:
+    """One side of a table written by ``land_classified``."""
+    import os
+
+    side = os.path.join(path, f"outcome={outcome}")
+    try:
+        return spark.read.parquet(side).select(*columns)
+    except Exception:
+        # Nothing landed on this side: the side folder was never created.
+        schema = spark.read.parquet(path).select(*columns).schema
+        return spark.createDataFrame([], schema)

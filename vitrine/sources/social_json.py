@@ -50,3 +50,21 @@ def parse_post_files(files: DataFrame, name_col: str = "file_name") -> tuple[Dat
         F.col("file_reason").alias("reason"),
     )
     return posts, bad_files.unionByName(bad_elements)
+
+
+def classify_posts(files: DataFrame, name_col: str = "file_name") -> DataFrame:
+    """One pass over the files: one row per post element, rejected element or rejected file.
+
+    Columns: ``file_name``, the seven post columns and ``reason`` (null for
+    accepted posts).  A valid file with an empty ``posts`` array gives no row.
+    """
+    classified = classify_post_files(files)
+    exploded = classified.select(
+        F.col(name_col).alias("file_name"), "file_reason", F.posexplode_outer("doc.posts").alias("_pos", "_post")
+    )
+    reason = (
+        F.when(F.col("file_reason").isNotNull(), F.col("file_reason"))
+        .when(F.col("_post.post_id").isNull(), F.lit("missing_post_id"))
+    )
+    kept = exploded.filter(F.col("file_reason").isNotNull() | F.col("_pos").isNotNull())
+    return kept.select("file_name", *[F.col(f"_post.{c}").alias(c) for c in POST_COLUMNS], reason.alias("reason"))
