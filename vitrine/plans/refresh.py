@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import sinks
+from vitrine.common import cut_lineage
 from vitrine.operators import campaigns, posts, transactions, weblogs
 from vitrine.sources import access_log, clicks, social_json, sql_dump
 
@@ -204,11 +205,13 @@ def gold_refresh(
 
     Returns ``table_name, rows_written``.
     """
-    deduped = transactions.dedup_transactions(purchases.select(*transactions.RAW_COLUMNS))
+    # Deduplicated transactions and first click deliveries each feed two
+    # tables; checkpointing them in the shared folder runs each shuffle once.
+    deduped = cut_lineage(transactions.dedup_transactions(purchases.select(*transactions.RAW_COLUMNS)))
     hourly = weblogs.hourly_metrics(weblogs.distinct_entries(web_logs))
     decoded = clicks.decode_messages(click_messages)
     typed = clicks.type_clicks(decoded).select(*clicks.TYPED_COLUMNS, "cost_per_click")
-    first_clicks = campaigns.dedup_clicks(typed)
+    first_clicks = cut_lineage(campaigns.dedup_clicks(typed))
     tables = {
         "gold_transactions": transactions.transactions_with_customer_metrics(deduped),
         "gold_web_logs": hourly,
@@ -231,7 +234,7 @@ def gold_refresh(
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if {"year", "month", "day"} <= set(df.columns):
-            sinks.write_partitioned(observed, path, ["year", "month", "day"], zone="gold")
+            sinks.write_partitioned(observed, path, ["year", "month", "day"], zone="gold", only_present=False)
         else:
             sinks.overwrite(observed, path, sinks.ZONE_CODECS["gold"])
         report.append((name, int(obs.get["rows"])))

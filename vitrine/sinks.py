@@ -23,17 +23,24 @@ def land(df: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], zone: str = "silver", sort_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    zone: str = "silver",
+    sort_by: Sequence[str] = (),
+    only_present: bool = True,
 ) -> None:
-    """Write ``df`` partitioned by ``by``, replacing only the partitions present.
+    """Write ``df`` partitioned by ``by`` with the zone's codec.
 
-    Rows are clustered by the partition columns first so each task writes
-    few files, and optionally sorted within files for tighter row-group
-    statistics.
+    With ``only_present`` (the default) only the partitions the data holds
+    are replaced and others are kept, for incremental loads; without it the
+    whole table is replaced, for full rebuilds.  Rows are clustered by the
+    partition columns first so each task writes few files, and optionally
+    sorted within files for tighter row-group statistics.
     """
     spark: SparkSession = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if only_present else "static")
     try:
         out = df.repartition(*by)
         if sort_by:
