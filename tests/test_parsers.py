@@ -111,3 +111,45 @@ def test_personal_data_counts_match_python_regex(spark, data_dir, folder):
             want[f"{table}.{c}"] = (len(vals), sum(bool(email.search(v)) for v in vals), sum(bool(ipv4.search(v)) for v in vals))
     got = {r.column: (r.scanned, r.with_email, r.with_ipv4) for r in jobs.detect_personal_data(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_mobile_share_matches_parsed_lines(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    lines = pd.read_parquet(os.path.join(root, "access_lines.parquet"))
+    per_day = {}
+    for p in (oracles.parse_log_line(x) for x in lines["line"]):
+        if p is None:
+            continue
+        n, m = per_day.get(p[1].date(), (0, 0))
+        per_day[p[1].date()] = (n + 1, m + ("Mobile" in p[8]))
+    got = {r.day: (r.request_count, r.mobile_requests, round(r.mobile_share, 9)) for r in jobs.mobile_traffic_share(spark, root).collect()}
+    assert got == {d: (n, m, round(100.0 * m / n, 9)) for d, (n, m) in per_day.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_campaign_hour_profile_matches_first_deliveries(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    msgs = pd.read_parquet(os.path.join(root, "ad_click_messages.parquet")).sort_values(["broker_time", "partition", "offset"])
+    firsts, seen = [], set()
+    for v in msgs["value"]:
+        f = oracles.decode_click(v)
+        if f[0] is not None:
+            if f[0] in seen:
+                continue
+            seen.add(f[0])
+        firsts.append(f)
+    want = {}
+    for f in firsts:
+        ts = oracles.event_time(f[3])
+        if f[5] is None or ts is None:
+            continue
+        key = (f[5], ts.hour)
+        n, cost, users = want.get(key, (0, None, set()))
+        c = oracles.money(f[6])
+        cost = cost if c is None else (c if cost is None else cost + c)
+        if f[2] is not None:
+            users = users | {f[2]}
+        want[key] = (n + 1, cost, users)
+    got = {(r.campaign_id, r.hour_of_day): (r.click_count, r.total_cost, r.unique_users) for r in jobs.campaign_hour_of_day_profile(spark, root).collect()}
+    assert got == {k: (n, cost, len(u)) for k, (n, cost, u) in want.items()}

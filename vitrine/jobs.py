@@ -198,6 +198,11 @@ def log_hour_of_day_metrics(spark: SparkSession, root: str) -> DataFrame:
     return sinks.land(metrics, fresh_dir(spark, "silver-web-logs"))
 
 
+def mobile_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of requests coming from mobile agents."""
+    return weblogs.mobile_share(weblogs.request_flags(web_logs(spark, root)))
+
+
 def distinct_log_entries(spark: SparkSession, root: str) -> DataFrame:
     """Parsed log entries with exact duplicates removed."""
     return weblogs.distinct_entries(web_logs(spark, root))
@@ -259,6 +264,11 @@ def campaign_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.campaign_daily_metrics(campaigns.dedup_clicks(_typed_with_cost_text(spark, root)))
 
 
+def campaign_hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks, cost and users per campaign and hour of day, from first deliveries."""
+    return campaigns.hour_of_day_profile(campaigns.dedup_clicks(typed_clicks(spark, root)))
+
+
 def campaign_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
     """Exact hourly window totals over every click."""
     return campaigns.hourly_windows(typed_clicks(spark, root))

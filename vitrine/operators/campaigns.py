@@ -135,3 +135,17 @@ def list_campaigns_newest(totals: DataFrame) -> DataFrame:
         "duration_days",
     )
     return with_position(rows, [F.col("start_date").desc_nulls_last(), F.col("campaign_id").asc_nulls_last()])
+
+
+def hour_of_day_profile(clicks: DataFrame) -> DataFrame:
+    """Per campaign and hour of day (all dates merged): clicks, cost and distinct users.
+
+    Shows when in the day each campaign draws its clicks; built from first
+    deliveries, so redelivered messages are not counted twice.
+    """
+    base = clicks.filter(F.col("campaign_id").isNotNull() & F.col("hour_of_day").isNotNull())
+    return base.groupBy("campaign_id", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("click_count"),
+        F.sum("cost").cast("decimal(20,2)").alias("total_cost"),
+        F.count_distinct("user_id").alias("unique_users"),
+    )

@@ -100,3 +100,20 @@ def rollup(hourly: DataFrame, granularity: str = "hour") -> DataFrame:
         F.sum("total_bytes").cast("bigint").alias("total_bytes"),
     )
     return with_position(totals, [F.col(k).asc_nulls_first() for k in keys], name="ordinal")
+
+
+def mobile_share(flagged: DataFrame) -> DataFrame:
+    """Per UTC day: requests, requests from mobile agents and their share in percent.
+
+    Requests without a user agent count as not mobile.
+    """
+    daily = flagged.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_if(F.coalesce("is_mobile", F.lit(False))).alias("mobile_requests"),
+    )
+    return daily.select(
+        "day",
+        "request_count",
+        "mobile_requests",
+        (F.lit(100.0) * F.col("mobile_requests") / F.col("request_count")).alias("mobile_share"),
+    )
