@@ -60,7 +60,7 @@ def outliers(df: DataFrame, column: str = "amount", k: float = 3.0) -> DataFrame
     sd = stats.select("stddev_value").scalar()
     v = F.col(column).cast("double")
     flagged = df.withColumn("z_score", (v - mean) / sd)
-    return flagged.filter(F.coalesce(F.abs(v - mean) > F.lit(k) * sd, F.lit(False)))
+    return flagged.filter(F.abs(v - mean) > F.lit(k) * sd)
 
 
 def numeric_ranges(df: DataFrame, column: str = "amount") -> DataFrame:
@@ -179,7 +179,7 @@ def clean_transactions(transactions: DataFrame, as_of) -> DataFrame:
         & F.col("customer_id").isNotNull()
         & (F.col("transaction_date") <= midnight(str(as_of)[:10]))
     )
-    return transactions.filter(F.coalesce(cond, F.lit(False))).distinct()
+    return transactions.filter(cond).distinct()
 
 
 FOREIGN_KEYS = (("customer_id", "customer_known"), ("product_id", "product_known"))

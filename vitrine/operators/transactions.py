@@ -65,7 +65,9 @@ def filter_transactions(
         cond = cond & (F.col("customer_id") == F.lit(str(customer_id)).try_cast(key_type))
     if _given(min_amount):
         cond = cond & (F.col("amount") >= F.lit(str(min_amount)).try_cast("decimal(20,2)"))
-    return transactions.filter(F.coalesce(cond, F.lit(False)))
+    # A null comparison drops the row like false; leaving the predicate bare
+    # lets it reach the Parquet scan as a pushed filter.
+    return transactions.filter(cond)
 
 
 def lookup_by_key(df: DataFrame, key: str, value) -> DataFrame:
@@ -108,7 +110,7 @@ def transaction_facets(transactions: DataFrame, as_of, period: str, high_value:
     cond = (F.col("transaction_date") >= start) & (F.col("transaction_date") < end)
     if high_value is not None:
         cond = cond & (F.col("is_high_value") == F.lit(bool(high_value)))
-    return flagged.filter(F.coalesce(cond, F.lit(False)))
+    return flagged.filter(cond)
 
 
 def search_ids(df: DataFrame, search: str, fields=("transaction_id", "customer_id")) -> DataFrame:
