@@ -200,3 +200,28 @@ def test_retention_cutoffs():
     assert governance.retention_cutoff("access_logs", "2024-04-01 00:00:00") == dt.datetime(2023, 4, 1)
     assert governance.retention_cutoff("raw", "2024-04-01 00:00:00") == dt.datetime(2024, 1, 2)
     assert governance.retention_cutoff("silver", "2024-02-29 00:00:00") == dt.datetime(2023, 2, 28)
+
+
+def test_whole_end_day_option_and_weblog_facets(spark):
+    df = _tx(spark, [(1, 1, Decimal("5"), dt.datetime(2024, 1, 15, 0, 0), 1), (2, 1, Decimal("5"), dt.datetime(2024, 1, 15, 23, 59), 1),
+                     (3, 1, Decimal("5"), dt.datetime(2024, 1, 16, 0, 0), 1)])
+    kept = transactions.filter_transactions(df, end_date="2024-01-15", whole_end_day=True)
+    assert sorted(r.transaction_id for r in kept.collect()) == [1, 2]
+    hourly = spark.createDataFrame(
+        [(dt.datetime(2024, m, d, 3), 2024, m, d, 3, 1, 0, 1, 1) for m, d in ((1, 1), (1, 2), (2, 1))],
+        "timestamp timestamp, year int, month int, day int, hour int, request_count bigint, error_count bigint, total_bytes bigint, unique_visitors bigint",
+    )
+    assert weblogs.weblog_facets(hourly, year=2024, month=1).count() == 2
+    assert weblogs.weblog_facets(hourly, day=1).count() == 2
+
+
+def test_strict_loads_fail_on_rejects(spark):
+    import pytest
+
+    from vitrine.sources import RejectedInput, require_clean
+
+    # A made-up malformed log line.
+    df = spark.createDataFrame([("s", dt.datetime(2024, 1, 1), "not a log line")], "source string, received_at timestamp, line string")
+    _, rejects = access_log.parse_access_log(df)
+    with pytest.raises(RejectedInput):
+        require_clean(rejects, "web_logs")

@@ -48,17 +48,26 @@ def silver_transactions(transactions: DataFrame, as_of=None) -> DataFrame:
 
 
 def filter_transactions(
-    transactions: DataFrame, start_date=None, end_date=None, customer_id=None, min_amount=None
+    transactions: DataFrame,
+    start_date=None,
+    end_date=None,
+    customer_id=None,
+    min_amount=None,
+    whole_end_day: bool = False,
 ) -> DataFrame:
     """Rows matching every given filter; empty-string parameters count as absent.
 
     ``end_date`` is compared as that day's midnight, so of the end day only
-    midnight itself passes, as the serving list always behaved.
+    midnight itself passes, as the serving list always behaved; with
+    ``whole_end_day`` every time of the end day passes.
     """
     cond = F.lit(True)
     if _given(start_date):
         cond = cond & (F.col("transaction_date") >= midnight(start_date))
-    if _given(end_date):
+    if _given(end_date) and whole_end_day:
+        next_day = _dt.date.fromisoformat(str(end_date)[:10]) + _dt.timedelta(days=1)
+        cond = cond & (F.col("transaction_date") < midnight(next_day))
+    elif _given(end_date):
         cond = cond & (F.col("transaction_date") <= midnight(end_date))
     if _given(customer_id):
         key_type = transactions.schema["customer_id"].dataType.simpleString()

@@ -117,3 +117,14 @@ def mobile_share(flagged: DataFrame) -> DataFrame:
         "mobile_requests",
         (F.lit(100.0) * F.col("mobile_requests") / F.col("request_count")).alias("mobile_share"),
     )
+
+
+def weblog_facets(hourly: DataFrame, year: int | None = None, month: int | None = None, day: int | None = None) -> DataFrame:
+    """Hourly rows for a given year, month and day (each optional), as the admin list filters them."""
+    cond = F.lit(True)
+    for name, value in (("year", year), ("month", month), ("day", day)):
+        if value is not None:
+            cond = cond & (F.col(name) == F.lit(int(value)))
+    return hourly.filter(cond).select(
+        "timestamp", "year", "month", "day", "hour", "request_count", "error_count", "total_bytes"
+    )
