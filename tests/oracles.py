@@ -1,4 +1,4 @@
-"""Plain-Python reference parsers, written straight from the feed formats.
+"""Plain-Python parsers, written straight from the feed formats.
 
 They work on whole files and single values with no Spark, so the tests can
 check the distributed parsers against an independent reading.

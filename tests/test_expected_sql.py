@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes from that SQL."""
+"""Every job with expected-result SQL returns exactly the rows DuckDB computes from that SQL."""
 
 from __future__ import annotations
 
@@ -8,14 +8,14 @@ import pytest
 
 from tests.compare import diff, duck_rows, spark_rows
 from vitrine import jobs
-from vitrine.operators.sql import all_reference_sql
+from vitrine.operators.sql import all_expected_sql
 
-CASES = sorted(all_reference_sql().items())
+CASES = sorted(all_expected_sql().items())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, name, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, name, sql):
     root = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, root)
     cols = df.columns

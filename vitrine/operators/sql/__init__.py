@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL can state.
+"""Expected-result SQL for jobs whose result plain SQL can state.
 
 Each ``<job>.sql`` file computes the same rows as the job of that name,
 written independently over the input tables registered as views under
@@ -10,13 +10,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text for job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every job name with reference SQL, mapped to its text."""
+def all_expected_sql() -> dict[str, str]:
+    """Every job name with expected-result SQL, mapped to its text."""
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):

@@ -25,8 +25,8 @@ def write_counted(df: DataFrame, path: str, codec: str = "snappy") -> int:
 
 
 def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    # A handful of counts, one per table written; built from the driver's
-    # own small list, never from table data.
+    # A handful of counts, one per table written; built from this small
+    # local list, never from table data.
     return spark.createDataFrame(rows, schema)
 
 
