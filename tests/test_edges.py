@@ -225,3 +225,14 @@ def test_strict_loads_fail_on_rejects(spark):
     _, rejects = access_log.parse_access_log(df)
     with pytest.raises(RejectedInput):
         require_clean(rejects, "web_logs")
+
+
+def test_large_input_settings_keep_startup_values(spark):
+    from vitrine.common import apply_large_input_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    changed = apply_large_input_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert "spark.sql.shuffle.partitions" not in changed
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64m"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"

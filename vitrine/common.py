@@ -71,3 +71,52 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings for large inputs.  Adaptive execution sizes shuffle partitions
+# from measured map output, splits skewed join partitions and broadcasts
+# small sides only after measuring them; scans are cut into 256 MB splits.
+# Streaming aggregations keep their state in RocksDB, off the JVM heap, and
+# fix their shuffle partitions when a query first starts.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_large_input_settings(spark: SparkSession, overrides: dict | None = None) -> dict:
+    """Set ``LARGE_INPUT_SETTINGS`` (plus ``overrides``) unless the cluster's startup configuration sets them.
+
+    Settings given at startup (``spark-submit --conf`` or the session
+    builder) are kept.  Returns the settings that were changed.
+    """
+    try:
+        startup = spark.sparkContext.getConf()
+        given = startup.contains
+    except Exception:
+        # Without a local SparkContext the startup settings are not visible;
+        # only the explicit overrides are applied.
+        wanted = dict(overrides or {})
+        given = None
+    else:
+        wanted = {**LARGE_INPUT_SETTINGS, **(overrides or {})}
+    changed = {}
+    for key, value in wanted.items():
+        if given is not None and given(key) and key not in (overrides or {}):
+            continue
+        try:
+            spark.conf.set(key, value)
+        except Exception:
+            # Some settings are fixed once the session starts; leave them.
+            continue
+        changed[key] = value
+    return changed
