@@ -232,7 +232,11 @@ def test_large_input_settings_keep_startup_values(spark):
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
     changed = apply_large_input_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert "spark.sql.shuffle.partitions" not in changed
-    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64m"
-    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        assert "spark.sql.shuffle.partitions" not in changed
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64m"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
