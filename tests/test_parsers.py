@@ -153,3 +153,44 @@ def test_campaign_hour_profile_matches_first_deliveries(spark, data_dir, folder)
         want[key] = (n + 1, cost, users)
     got = {(r.campaign_id, r.hour_of_day): (r.click_count, r.total_cost, r.unique_users) for r in jobs.campaign_hour_of_day_profile(spark, root).collect()}
     assert got == {k: (n, cost, len(u)) for k, (n, cost, u) in want.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_format_error_counts(spark, data_dir, folder):
+    import re
+
+    root = os.path.join(data_dir, folder)
+    tx = pd.read_parquet(os.path.join(root, "purchases.parquet"))
+    dates = [d for d in tx["transaction_date"] if not pd.isna(d)]
+    cutoff = pd.Timestamp("2000-01-01", tz="UTC")
+    msgs = pd.read_parquet(os.path.join(root, "ad_click_messages.parquet"))
+    decoded = [oracles.decode_click(v) for v in msgs["value"]]
+    stamps = [f[3] for f in decoded if f[3] is not None]
+    costs = [f[6] for f in decoded if f[6] is not None]
+    emails = [e for e in pd.read_parquet(os.path.join(root, "shoppers.parquet"))["email"] if e is not None]
+
+    def bad_email(e):
+        if re.search(r"\s", e) or e.count("@") != 1:
+            return True
+        local, domain = e.split("@")
+        return not local or not re.search(r".\..", domain)
+
+    want = {
+        ("transactions", "transaction_date"): (len(dates), sum(d < cutoff for d in dates)),
+        ("clicks", "timestamp"): (len(stamps), sum(oracles.event_time(t) is None for t in stamps)),
+        ("clicks", "cost_per_click"): (len(costs), sum(oracles.money(c) is None for c in costs)),
+        ("shoppers", "email"): (len(emails), sum(bad_email(e) for e in emails)),
+    }
+    got = {(r.dataset, r.column_name): (r.checked, r.format_errors) for r in jobs.quality_format_errors(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_encrypted_emails_decrypt_to_the_originals(spark, data_dir, folder):
+    from vitrine.operators import governance
+
+    root = os.path.join(data_dir, folder)
+    enc = jobs.encrypt_columns(spark, root)
+    back = governance.decrypt_column(enc, "email_encrypted", jobs.EXAMPLE_KEY, out="email").select("customer_id", "email")
+    want = pd.read_parquet(os.path.join(root, "shoppers.parquet"))
+    assert Counter(map(tuple, back.collect())) == Counter(zip(want["customer_id"], want["email"].where(want["email"].notna(), None)))

@@ -80,3 +80,18 @@ def read_click_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
         *extra, "file_path", F.lit("not_a_json_object").alias("reason")
     )
     return clicks, rejects
+
+
+def land_click_files(spark, path: str, out_dir: str) -> DataFrame:
+    """Load click files into ``<out_dir>/clicks`` and quarantine the others by name.
+
+    Files whose content is not a JSON object go to ``<out_dir>/quarantine``
+    with a reason.  Returns the landed clicks.
+    """
+    import os
+
+    from vitrine import sinks
+
+    clicks, rejects = read_click_files(spark, path)
+    sinks.overwrite(rejects, os.path.join(out_dir, "quarantine"))
+    return sinks.land(clicks, os.path.join(out_dir, "clicks"))
