@@ -191,3 +191,26 @@ def test_late_click_report_on_the_feed(spark, data_dir, folder):
         best = ts if best is None else max(best, ts)
     got = {(r.partition, r.offset): r.watermark for r in jobs.late_click_report(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_sentiment_model_held_out_accuracy(spark, data_dir, folder):
+    from vitrine.operators import sentiment_model
+    from vitrine.operators.posts import dedup_posts
+
+    root = os.path.join(data_dir, folder)
+    posts = dedup_posts(jobs.social_posts(spark, root))
+    labelled = sentiment_model.weak_labels(posts)
+    train, test = labelled.randomSplit([0.8, 0.2], seed=11)
+    model = sentiment_model.train_sentiment_model(train)
+    scored = sentiment_model.score_posts(model, test).join(test.select("post_id", "label"), "post_id").collect()
+    assert scored
+    correct = sum((r.positive_probability >= 0.5) == (r.label == 1.0) for r in scored)
+    assert correct / len(scored) >= 0.8
+
+    everything = jobs.advanced_sentiment(spark, root)
+    assert everything.count() == posts.count()
+    nulls = {r.post_id for r in posts.filter("content IS NULL").collect()}
+    for r in everything.collect():
+        assert (r.positive_probability is None) == (r.post_id in nulls)
+        assert r.positive_probability is None or 0.0 <= r.positive_probability <= 1.0

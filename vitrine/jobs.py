@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine import sinks
 from vitrine.common import fresh_dir, read_table
-from vitrine.operators import campaigns, governance, posts, quality, transactions, weblogs
+from vitrine.operators import campaigns, governance, posts, quality, sentiment_model, transactions, weblogs
 from vitrine.plans import refresh, report
 from vitrine.streaming import clicks as stream_clicks
 from vitrine.sources import access_log, clicks, social_json, sql_dump
@@ -241,6 +241,11 @@ def post_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return posts.post_sentiment(posts.dedup_posts(social_posts(spark, root)))
 
 
+def advanced_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Model-based sentiment per unique post, learnt from keyword-labelled posts."""
+    return sentiment_model.model_sentiment(posts.dedup_posts(social_posts(spark, root)))
+
+
 def gold_posts(spark: SparkSession, root: str) -> DataFrame:
     """The gold posts table."""
     return posts.gold_posts(posts.dedup_posts(social_posts(spark, root)))
