@@ -27,14 +27,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is the folder the session names in ``spark.checkpoint.dir``.  Only when
-    the session names none (a local session, as in tests) is a fresh local
-    folder made and registered, so that later calls share it.
+    It is the folder the session names in ``spark.checkpoint.dir`` (read,
+    never changed: Spark fixes it when the session starts).  Only when the
+    session names none (a local session, as in tests) is a fresh local folder
+    made and registered as the context's checkpoint folder, so that later
+    calls share it.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None) or _context_checkpoint_dir(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    in_context = _context_checkpoint_dir(spark)
+    base = configured or in_context
     if not base:
         base = tempfile.mkdtemp(prefix="vitrine-")
-        spark.conf.set(CHECKPOINT_CONF, base)
+    if not in_context:
+        # Reliable checkpoints need the context to know the folder too.
         _set_context_checkpoint_dir(spark, base)
     return base
 
