@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import money, rounded_ratio, whole_days_between
+from vitrine.operators.dedup import keep_least
 from vitrine.operators.ordering import with_position
 
 
@@ -20,12 +21,8 @@ def dedup_clicks(clicks: DataFrame) -> DataFrame:
 
     Rows without a click_id are undecodable messages and all pass through.
     """
-    order = ["broker_time", "partition", "offset"]
-    rest = [c for c in clicks.columns if c not in order and c != "click_id"]
-    keyed = clicks.filter(F.col("click_id").isNotNull())
-    first = keyed.groupBy("click_id").agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    first = first.select("click_id", *[F.col(f"_first.{c}").alias(c) for c in order + rest])
-    return first.select(*clicks.columns).unionByName(clicks.filter(F.col("click_id").isNull()))
+    keyed = keep_least(clicks.filter(F.col("click_id").isNotNull()), "click_id", ["broker_time", "partition", "offset"])
+    return keyed.unionByName(clicks.filter(F.col("click_id").isNull()))
 
 
 def campaign_daily_metrics(clicks: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import iso_instant, sentiment_score, time_parts
-from vitrine.operators.transactions import keep_greatest
+from vitrine.operators.dedup import keep_greatest
 from vitrine.sources.social_json import POST_COLUMNS
 
 # Default keyword lists for the sentiment score.

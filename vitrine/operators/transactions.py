@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import amount_band, flag_above, rounded_ratio, time_parts, utc_json_time
+from vitrine.operators.dedup import keep_greatest
 from vitrine.operators.ordering import page, with_position
 
 RAW_COLUMNS = ["transaction_id", "customer_id", "amount", "transaction_date", "product_id"]
@@ -141,20 +142,6 @@ def drop_null_critical(df: DataFrame, columns=CRITICAL_COLUMNS) -> DataFrame:
     return df.dropna(how="any", subset=list(columns))
 
 
-def keep_greatest(df: DataFrame, key: str | list[str], preference: list[str]) -> DataFrame:
-    """One row per key: the greatest by ``preference`` columns in turn, nulls lowest.
-
-    Written as a ``max`` over a struct, so Spark combines map-side before the
-    shuffle and a key holding many rows never gathers them in one task.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in preference]
-    best = F.max(F.struct(*preference, *rest)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in preference + rest]).select(
-        *df.columns
-    )
-
-
 def dedup_transactions(transactions: DataFrame) -> DataFrame:
     """One row per transaction_id: latest date, then larger amount, customer, product."""
     return keep_greatest(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine import sinks
 from vitrine.common import cut_lineage
+from vitrine.operators.dedup import keep_greatest
 from vitrine.operators import campaigns, posts, transactions, weblogs
 from vitrine.sources import access_log, clicks, social_json, sql_dump
 
@@ -162,7 +163,7 @@ def bronze_refresh(
     promote(
         "posts",
         accepted,
-        lambda src: transactions.keep_greatest(src, "post_id", ["likes", "file_name"]).withColumnRenamed("file_name", "source"),
+        lambda src: keep_greatest(src, "post_id", ["likes", "file_name"]).withColumnRenamed("file_name", "source"),
         rejected,
     )
 
