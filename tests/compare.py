@@ -48,7 +48,8 @@ def duck_rows(root: str, sql: str, columns):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A zone other than UTC, so the SQL must not depend on the session zone.
+    con.execute("SET TimeZone='America/New_York'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if glob.glob(path):

@@ -15,7 +15,8 @@ d AS (
 t AS (
   SELECT *,
          CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?')
-              THEN TRY_CAST(timestamp AS TIMESTAMPTZ) END AS event_time,
+              THEN CASE WHEN regexp_matches(timestamp, 'T.*(Z|[+-]\d{2}(:?\d{2})?)$') THEN TRY_CAST(timestamp AS TIMESTAMPTZ)
+                   ELSE TRY_CAST(timestamp AS TIMESTAMP) AT TIME ZONE 'UTC' END END AS event_time,
          TRY_CAST(cost_per_click AS DECIMAL(10,2)) AS cost
   FROM d),
 typed AS (
