@@ -8,6 +8,7 @@ overwrite (so reruns add nothing), and reports row counts gathered with
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,18 @@ from vitrine.operators import campaigns, posts, transactions, weblogs
 from vitrine.sources import access_log, clicks, social_json, sql_dump
 
 
+def run_side_by_side(tasks: dict, workers: int = 4) -> dict:
+    """Run independent writes from a few driver threads and return their results by name.
+
+    Spark runs jobs from several threads at once, so small stages of one
+    table fill cores another table's stages leave idle.  The first failure
+    is raised once every started write has finished.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_counted(df: DataFrame, path: str, codec: str = "snappy") -> int:
     """Write ``df`` over ``path`` and return the rows written, counted during the write."""
     obs = Observation()
@@ -81,19 +94,15 @@ def silver_batch_refresh(
     spark: SparkSession, raw_transactions: DataFrame, web_logs: DataFrame, raw_posts: DataFrame, silver_root: str, as_of=None
 ) -> DataFrame:
     """Rebuild the silver transactions, hour-of-day web-log and posts tables."""
-    report = [
-        (
-            "transactions",
-            write_counted(transactions.silver_transactions(raw_transactions, as_of), os.path.join(silver_root, "transactions")),
-        ),
-        (
-            "web_logs",
-            write_counted(
-                weblogs.hour_of_day_metrics(weblogs.request_flags(web_logs)), os.path.join(silver_root, "web_logs")
-            ),
-        ),
-        ("posts", write_counted(posts.silver_posts(raw_posts, as_of), os.path.join(silver_root, "posts"))),
-    ]
+    tables = {
+        "transactions": transactions.silver_transactions(raw_transactions, as_of),
+        "web_logs": weblogs.hour_of_day_metrics(weblogs.request_flags(web_logs)),
+        "posts": posts.silver_posts(raw_posts, as_of),
+    }
+    written = run_side_by_side(
+        {name: (lambda df=df, name=name: write_counted(df, os.path.join(silver_root, name))) for name, df in tables.items()}
+    )
+    report = [(name, written[name]) for name in tables]
     return _report(spark, report, "dataset string, rows_written bigint")
 
 
@@ -112,7 +121,6 @@ def bronze_refresh(
     a reason.  Returns ``dataset, rows_in, rows_written, rows_quarantined``.
     """
     stamp = F.current_timestamp() if load_time is None else F.lit(load_time).cast("timestamp")
-    report: list[tuple] = []
 
     def promote(name: str, source: DataFrame, build, quarantined: DataFrame, observe_input: bool = True) -> None:
         """Write quarantine and kept rows; count the input while the kept rows are written.
@@ -128,14 +136,16 @@ def bronze_refresh(
             kept = build(source)
         written = write_counted(kept.withColumn("load_time", stamp), os.path.join(bronze_root, name))
         n_in = int(seen.get["n"]) if observe_input else source.count()
-        report.append((name, n_in, written, q))
+        return (name, n_in, written, q)
+
+    tasks = {}
 
     # transactions: critical fields present, then the latest version per id.
     tx = purchases.select(*transactions.RAW_COLUMNS)
     missing = tx.filter(
         F.col("transaction_id").isNull() | F.col("customer_id").isNull() | F.col("amount").isNull() | F.col("transaction_date").isNull()
     ).withColumn("reason", F.lit("missing_critical_field"))
-    promote(
+    tasks["transactions"] = lambda: promote(
         "transactions",
         tx,
         lambda src: transactions.dedup_transactions(transactions.drop_null_critical(src)).withColumn(
@@ -151,7 +161,7 @@ def bronze_refresh(
         "source", "received_at", "line", F.col("reject_reason").alias("reason")
     )
     # An entry seen on several servers keeps one row; the smallest server name is recorded.
-    promote(
+    tasks["web_logs"] = lambda: promote(
         "web_logs",
         parsed,
         lambda src: src.groupBy(*access_log.LOG_COLUMNS).agg(F.min("source").alias("source")),
@@ -160,7 +170,7 @@ def bronze_refresh(
 
     # posts: one row per post id, keeping the source file of the survivor.
     accepted, rejected = social_json.parse_post_files(post_files)
-    promote(
+    tasks["posts"] = lambda: promote(
         "posts",
         accepted,
         lambda src: keep_greatest(src, "post_id", ["likes", "file_name"]).withColumnRenamed("file_name", "source"),
@@ -173,13 +183,15 @@ def bronze_refresh(
     undecodable = typed.filter(F.col("click_id").isNull()).select(
         "topic", "partition", "offset", F.lit("undecodable_message").alias("reason")
     )
-    promote(
+    tasks["clicks"] = lambda: promote(
         "clicks",
         typed,
         lambda src: campaigns.dedup_clicks(src).withColumn("source", F.concat_ws("/", "topic", F.col("partition").cast("string"))),
         undecodable,
         observe_input=False,
     )
+    done = run_side_by_side(tasks)
+    report = [done[name] for name in ("transactions", "web_logs", "posts", "clicks")]
     return _report(spark, report, "dataset string, rows_in bigint, rows_written bigint, rows_quarantined bigint")
 
 
@@ -222,15 +234,7 @@ def gold_refresh(
         "serving_web_logs": hourly,
         "serving_campaigns": campaigns.campaign_totals(first_clicks),
     }
-    # The serving web-log table holds the same rows as the gold one; copy the
-    # written table rather than parsing the logs a second time.
-    copies = {"serving_web_logs": "gold_web_logs"}
-    report = []
-    for name in GOLD_TABLES:
-        df = tables[name]
-        if name in copies:
-            source = os.path.join(gold_root, copies[name])
-            df = spark.read.parquet(source).select(*weblogs.HOURLY_COLUMNS)
+    def write(name: str, df: DataFrame) -> int:
         path = os.path.join(gold_root, name)
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -238,6 +242,17 @@ def gold_refresh(
             sinks.write_partitioned(observed, path, ["year", "month", "day"], zone="gold", only_present=False)
         else:
             sinks.overwrite(observed, path, sinks.ZONE_CODECS["gold"])
-        report.append((name, int(obs.get["rows"])))
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        return int(obs.get["rows"])
+
+    # The serving web-log table holds the same rows as the gold one; it is
+    # copied from the written table afterwards rather than parsing the logs
+    # a second time.
+    first = {name: df for name, df in tables.items() if name != "serving_web_logs"}
+    counts = run_side_by_side({name: (lambda name=name, df=df: write(name, df)) for name, df in first.items()})
+    copy = spark.read.parquet(os.path.join(gold_root, "gold_web_logs")).select(*weblogs.HOURLY_COLUMNS)
+    counts["serving_web_logs"] = write("serving_web_logs", copy)
+    report = []
+    for name in GOLD_TABLES:
+        report.append((name, counts[name]))
+        spark.read.parquet(os.path.join(gold_root, name)).createOrReplaceTempView(name)
     return _report(spark, report, "table_name string, rows_written bigint")

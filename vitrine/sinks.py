@@ -38,22 +38,18 @@ def write_partitioned(
     partition columns first so each task writes few files, and optionally
     sorted within files for tighter row-group statistics.
     """
-    spark: SparkSession = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if only_present else "static")
-    try:
-        out = df.repartition(*by)
-        if sort_by:
-            out = out.sortWithinPartitions(*by, *sort_by)
-        (
-            out.write.mode("overwrite")
-            .option("compression", ZONE_CODECS.get(zone, "snappy"))
-            .partitionBy(*by)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
+    out = df.repartition(*by)
+    if sort_by:
+        out = out.sortWithinPartitions(*by, *sort_by)
+    (
+        out.write.mode("overwrite")
+        # Set per write, not on the session, so concurrent writes cannot
+        # change each other's mode.
+        .option("partitionOverwriteMode", "dynamic" if only_present else "static")
+        .option("compression", ZONE_CODECS.get(zone, "snappy"))
+        .partitionBy(*by)
+        .parquet(path)
+    )
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
