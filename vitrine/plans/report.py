@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine import sinks
 from vitrine.operators import quality
+from vitrine.plans.refresh import run_side_by_side
 
 
 def _items(section: str, df: DataFrame, item_col: str, value_col: str) -> DataFrame:
@@ -59,10 +60,15 @@ def transaction_quality_report(
         .unionByName(_items("kpis", kpis, "kpi", "value"))
         .unionByName(date_items)
     )
-    written = sinks.land(items, os.path.join(dated, "items"))
-    sinks.overwrite(quality.missing_values(transactions), os.path.join(dated, "missing_values"))
-    sinks.overwrite(quality.numeric_ranges(transactions), os.path.join(dated, "numeric_ranges"))
-    sinks.overwrite(quality.quality_trend(transactions, customers, products), os.path.join(dated, "trend"))
-    sinks.overwrite(quality.outliers(transactions), os.path.join(dated, "outliers"))
-    sinks.overwrite(quality.orphan_references(flagged), os.path.join(dated, "orphans"))
-    return written
+    tables = {
+        "items": items,
+        "missing_values": quality.missing_values(transactions),
+        "numeric_ranges": quality.numeric_ranges(transactions),
+        "trend": quality.quality_trend(transactions, customers, products),
+        "outliers": quality.outliers(transactions),
+        "orphans": quality.orphan_references(flagged),
+    }
+    run_side_by_side(
+        {name: (lambda name=name, df=df: sinks.overwrite(df, os.path.join(dated, name))) for name, df in tables.items()}
+    )
+    return transactions.sparkSession.read.parquet(os.path.join(dated, "items"))
