@@ -83,6 +83,19 @@ def ingest_social_json(spark: SparkSession, root: str) -> DataFrame:
     return _land_raw(spark, root, "posts")
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records per raw feed and reason: dump tuples, log lines, post files and elements."""
+    dump = sql_dump.dump_rejects(read_table(spark, root, "dump_lines")).select(
+        F.concat(F.lit("dump_"), F.col("table_name")).alias("dataset"), "reason"
+    )
+    logs = reject_malformed_logs(spark, root).select(F.lit("web_logs").alias("dataset"), "reason")
+    _, post_rejects = social_json.parse_post_files(read_table(spark, root, "post_files"))
+    post_rows = post_rejects.select(F.lit("posts").alias("dataset"), "reason")
+    return dump.unionByName(logs).unionByName(post_rows).groupBy("dataset", "reason").agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
+
+
 def decode_click_messages(spark: SparkSession, root: str) -> DataFrame:
     """Click messages decoded to seven text fields."""
     return clicks.decode_messages(read_table(spark, root, "ad_click_messages"))
