@@ -60,6 +60,24 @@ def typed_clicks(messages: DataFrame) -> DataFrame:
     return type_clicks(decode_messages(messages)).select(*TYPED_COLUMNS)
 
 
+def classify_click_files(spark, path: str) -> tuple[DataFrame, list[str]]:
+    """Every click file read whole, with its seven fields and a ``reason`` (null for JSON objects).
+
+    Returns the rows and the partition columns found in the folder layout.
+    """
+    files = spark.read.text(path, wholetext=True).withColumn("file_path", F.col("_metadata.file_path"))
+    extra = [c for c in files.columns if c not in ("value", "file_path")]
+    click = decode_click_json(F.col("value")).alias("c")
+    parsed = files.select(*extra, "file_path", click)
+    classified = parsed.select(
+        *extra,
+        "file_path",
+        *[F.col(f"c.{f}").alias(f) for f in CLICK_FIELDS],
+        F.when(F.col("c").isNull(), F.lit("not_a_json_object")).alias("reason"),
+    )
+    return classified, extra
+
+
 def read_click_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """Bulk-load click files, each holding one JSON object (single- or multi-line).
 
@@ -69,29 +87,22 @@ def read_click_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     ``(clicks, rejects)`` where rejects name files whose content is not a
     JSON object.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("file_path", F.col("_metadata.file_path"))
-    extra = [c for c in files.columns if c not in ("value", "file_path")]
-    click = decode_click_json(F.col("value")).alias("c")
-    parsed = files.select(*extra, "file_path", click)
-    clicks = parsed.filter(F.col("c").isNotNull()).select(
-        *extra, "file_path", *[F.col(f"c.{f}").alias(f) for f in CLICK_FIELDS]
-    )
-    rejects = parsed.filter(F.col("c").isNull()).select(
-        *extra, "file_path", F.lit("not_a_json_object").alias("reason")
-    )
+    classified, extra = classify_click_files(spark, path)
+    clicks = classified.filter(F.col("reason").isNull()).select(*extra, "file_path", *CLICK_FIELDS)
+    rejects = classified.filter(F.col("reason").isNotNull()).select(*extra, "file_path", "reason")
     return clicks, rejects
 
 
 def land_click_files(spark, path: str, out_dir: str) -> DataFrame:
-    """Load click files into ``<out_dir>/clicks`` and quarantine the others by name.
+    """Load click files and quarantine the others by name, reading the files once.
 
-    Files whose content is not a JSON object go to ``<out_dir>/quarantine``
-    with a reason.  Returns the landed clicks.
+    Clicks land in ``<out_dir>/outcome=accepted`` and files whose content is
+    not a JSON object in ``<out_dir>/outcome=rejected`` with a reason.
+    Returns the landed clicks.
     """
-    import os
-
     from vitrine import sinks
 
-    clicks, rejects = read_click_files(spark, path)
-    sinks.overwrite(rejects, os.path.join(out_dir, "quarantine"))
-    return sinks.land(clicks, os.path.join(out_dir, "clicks"))
+    classified, extra = classify_click_files(spark, path)
+    table = [*extra, "file_path", *CLICK_FIELDS]
+    sinks.land_classified(classified, out_dir, "reason", table, [*extra, "file_path", "reason"])
+    return sinks.read_landed(spark, out_dir, sinks.ACCEPTED, table)
