@@ -195,6 +195,17 @@ def bronze_refresh(
     return _report(spark, report, "dataset string, rows_in bigint, rows_written bigint, rows_quarantined bigint")
 
 
+# The key each gold or serving table is looked up by.
+GOLD_SORT_KEYS = {
+    "gold_transactions": "transaction_id",
+    "gold_web_logs": "hour",
+    "gold_posts": "post_id",
+    "gold_advertising": "campaign_id",
+    "serving_transactions": "transaction_id",
+    "serving_web_logs": "hour",
+    "serving_campaigns": "campaign_id",
+}
+
 GOLD_TABLES = (
     "gold_transactions",
     "gold_web_logs",
@@ -238,10 +249,13 @@ def gold_refresh(
         path = os.path.join(gold_root, name)
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        # Rows sorted by the lookup key inside each file give tight row-group
+        # statistics, so key lookups on the serving tables skip most of a file.
+        key = GOLD_SORT_KEYS[name]
         if {"year", "month", "day"} <= set(df.columns):
-            sinks.write_partitioned(observed, path, ["year", "month", "day"], zone="gold", only_present=False)
+            sinks.write_partitioned(observed, path, ["year", "month", "day"], zone="gold", sort_by=[key], only_present=False)
         else:
-            sinks.overwrite(observed, path, sinks.ZONE_CODECS["gold"])
+            sinks.overwrite(observed.sortWithinPartitions(key), path, sinks.ZONE_CODECS["gold"])
         return int(obs.get["rows"])
 
     # The serving web-log table holds the same rows as the gold one; it is
