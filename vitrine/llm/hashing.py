@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 ROW_GROUP_BYTES = 8 << 20
@@ -59,8 +60,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_groups(batch: pa.RecordBatch, column: str, limit: int = ROW_GROUP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``limit`` bytes of ``column`` (one row at least)."""
-    _, bounds = text_bytes(batch.column(column))
+    """Cut a batch into runs of rows holding about ``limit`` bytes of ``column`` (one row at least).
+
+    The column holds texts or lists of numbers.
+    """
+    values = batch.column(column)
+    sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    width = values.type.value_type.byte_width if pa.types.is_list(values.type) else 1
+    bounds = np.concatenate([[0], np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False) * width)])
     start = 0
     while start < batch.num_rows:
         stop = int(np.searchsorted(bounds, bounds[start] + limit, side="right")) - 1

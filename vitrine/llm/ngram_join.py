@@ -15,11 +15,13 @@ if they share enough of their rarest shingles:
 * Large groups of near copies are joined through one pivot per shingle first.
   Afterwards only pairs from different groups are left to compare, so a group
   of ``n`` copies costs about ``n`` comparisons, and no link between groups is lost.
+* Short bit maps of the sets bound the overlap of a pair from above, which rules
+  most other pairs out before any text is moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,16 @@ from pyspark.sql import functions as F
 
 from vitrine.common import fresh_dir
 from vitrine.llm.components import connected_components
+from vitrine.llm.counting import summed_tables
 from vitrine.llm.hashing import row_groups, shingle_sets
+from vitrine.llm.lookup import rows_with
 
 #: Counters of the frequency table: 4 bytes each, whatever the corpus size.
 COUNTERS = 1 << 20
-COUNTER_BLOCKS = 256
 MOST_MATCHES = 4
 #: What comparing two sets costs, in postings read.
 COMPARISON_COST = 20
+MAP_BITS = 2048
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -59,11 +63,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     profiles = stored(_profiles(docs, counts, shingle_words, percent), "profiles")
     postings = stored(_shared_postings(profiles, percent), "postings")
     classes = profiles.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = postings.select("key").distinct().join(classes, "key")
-    sets = stored(_sets(docs.join(wanted, "doc_id"), shingle_words), "sets")
+    maps = profiles.where("bits is not null").groupBy("key").agg(F.first("bits").alias("bits"))
 
-    stars = stored(_similar(_pivot_pairs(postings, percent), sets, percent), "stars")
-    rest = stored(_similar(_cross_pairs(postings, _labels(stars), percent), sets, percent), "rest")
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        left = stored(_possible(pairs, postings, maps, percent), f"{name}-pairs")
+        return stored(_similar(left, classes, docs, shingle_words, percent), name)
+
+    stars = similar(_pivot_pairs(postings, percent), "stars")
+    rest = similar(_cross_pairs(postings, _labels(stars), percent), "rest")
     components = connected_components(stars.unionByName(rest))
 
     grouped = (
@@ -79,36 +86,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def shingle_frequencies(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """How many documents have a shingle with a given remainder of its hash, for each remainder."""
-    width = COUNTERS // COUNTER_BLOCKS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
             for part in row_groups(batch, "text"):
                 for found in shingle_sets(part.column("text"), shingle_words):
                     np.add.at(total, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
-        yield blocks(dict(enumerate(total.reshape(COUNTER_BLOCKS, width))))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts = np.frombuffer(counts.as_buffer(), dtype=np.int64)
-                total[block] = total[block] + counts if block in total else counts
-        yield blocks(total)
+        return {"shingles": total}
 
-    def blocks(total: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(
-            [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
-            names=["block", "counts"],
-        )
-
-    schema = "block int, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
-    out = np.zeros((COUNTER_BLOCKS, width), dtype=np.int64)
-    for row in parts.toLocalIterator():  # COUNTERS numbers in all, at any corpus size
-        out[row.block] = np.frombuffer(row.counts, dtype=np.int64)
-    return out.reshape(-1)
+    found = summed_tables(docs.select("text"), count, COUNTERS)
+    return found.get("shingles", np.zeros(COUNTERS, dtype=np.int64))
 
 
 def _required(n: int, percent: int) -> int:
@@ -144,7 +132,7 @@ def _profiles(docs: DataFrame, counts, shingle_words: int, percent: int) -> Data
         seen: set[int] = set()
         for batch in batches:
             for part in row_groups(batch, "text"):
-                keys, sizes, matches, prefixes = [], [], [], []
+                keys, sizes, matches, prefixes, bits = [], [], [], [], []
                 for found in shingle_sets(part.column("text"), shingle_words):
                     sizes.append(len(found))
                     key = int(np.bitwise_xor.reduce(found * (found | np.uint64(1)))) if len(found) else None
@@ -153,6 +141,7 @@ def _profiles(docs: DataFrame, counts, shingle_words: int, percent: int) -> Data
                     if key is None or key in seen:
                         matches.append(None)
                         prefixes.append(None)
+                        bits.append(None)
                         continue
                     seen.add(key)
                     common = np.maximum(often[(found % np.uint64(COUNTERS)).astype(np.int64)] - usual, 0)
@@ -160,18 +149,28 @@ def _profiles(docs: DataFrame, counts, shingle_words: int, percent: int) -> Data
                     least, length = choose_prefix(common[order], percent)
                     matches.append(least)
                     prefixes.append(found[order[:length]].astype(np.int64))
+                    bits.append(_bit_map(found))
                 yield pa.record_batch(
                     [part.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(matches, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    names=["doc_id", "key", "n_shingles", "matches", "prefix"],
+                     pa.array(matches, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())),
+                     pa.array(bits, pa.list_(pa.int64()))],
+                    names=["doc_id", "key", "n_shingles", "matches", "prefix", "bits"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(
-        profile, f"doc_id {kind}, key bigint, n_shingles bigint, matches int, prefix array<bigint>"
+        profile,
+        f"doc_id {kind}, key bigint, n_shingles bigint, matches int, prefix array<bigint>, bits array<bigint>",
     )
 
 
+def _bit_map(found: np.ndarray) -> np.ndarray:
+    """``MAP_BITS`` bits, of which each shingle sets one."""
+    bits = np.zeros(MAP_BITS, dtype=bool)
+    bits[(found >> np.uint64(24)).astype(np.int64) % MAP_BITS] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def _shared_postings(profiles: DataFrame, percent: int) -> DataFrame:
     """Prefix shingles that another class of a fitting size has too, a row for each class and shingle."""
     by_size = Window.partitionBy("token").orderBy("n", "key")
@@ -188,18 +187,6 @@ def _shared_postings(profiles: DataFrame, percent: int) -> DataFrame:
     ).select("token", "key", "n", "matches")
 
 
-def _sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in row_groups(batch, "text"):
-                found = [x.astype(np.int64) for x in shingle_sets(part.column("text"), shingle_words)]
-                yield pa.record_batch(
-                    [part.column("key"), pa.array(found, pa.list_(pa.int64()))], names=["key", "shingles"]
-                )
-
-    return docs.select("key", "text").mapInArrow(build, "key bigint, shingles array<bigint>")
-
-
 def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each class with the smallest key among those of similar size that share a shingle with it."""
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)))
@@ -248,15 +235,47 @@ def _cross_pairs(postings: DataFrame, labels: DataFrame, percent: int) -> DataFr
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    a = sets.select(F.col("key").alias("a"), F.col("shingles").alias("shingles_a"))
-    b = sets.select(F.col("key").alias("b"), F.col("shingles").alias("shingles_b"))
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    either = F.size("shingles_a") + F.size("shingles_b") - F.col("both")
+def _possible(pairs: DataFrame, postings: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose overlap may be large enough.
+
+    Each bit that only one set has stands for at least one shingle that the
+    other lacks.
+    """
+    sizes = postings.groupBy("key").agg(F.first("n").alias("n")).join(maps, "key")
+    a, b = (sizes.select(*[F.col(c).alias(f"{c}_{x}") for c in ("key", "n", "bits")]) for x in "ab")
+    lacks = lambda x, y: F.aggregate(  # how many bits of x are not in y
+        F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda t, n: t + n
+    )
+    most = F.least(F.col("n_a") - lacks("bits_a", "bits_b"), F.col("n_b") - lacks("bits_b", "bits_a"))
     return (
-        pairs.join(a, "a").join(b, "b")
-        .withColumn("both", both)
-        .where(F.col("both") * 100 >= either * percent)
+        pairs.join(a, pairs.a == a.key_a).join(b, pairs.b == b.key_b)
+        .withColumn("most", most)
+        .where(F.col("most") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("most")) * percent)
         .select("a", "b")
     )
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough, from one text of each class."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(classes, "key")
+    texts = rows_with(docs, wanted, "doc_id").select("key", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known = None, None
+        for batch in batches:
+            keep = []
+            for part in row_groups(batch, "text_b"):
+                a, texts_a = part.column("a"), part.column("text_a")
+                for i, other in enumerate(shingle_sets(part.column("text_b"), shingle_words)):
+                    if a[i] != last:
+                        last, known = a[i], next(shingle_sets(texts_a.slice(i, 1), shingle_words))
+                    both = len(np.intersect1d(known, other, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(known) + len(other) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (
+        pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(compare, "a bigint, b bigint")
+    )

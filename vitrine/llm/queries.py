@@ -2,12 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.common import read_table
+from vitrine.llm import bpe, decontaminate, language, toxicity
 from vitrine.llm.ngram_join import near_duplicates
 
 
+#: Documents with this score or more count as toxic.
+TOXIC_SCORE = 0.7
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Is the CRC-32 of a document's identifier, as text, ``fold`` modulo ``folds``?  Models don't learn from these."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's toxicity with a classifier learnt from two thirds of the labelled documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    tested = held_out(3, 1)
+    scored = toxicity.score(docs, read_table(spark, root, "labels").select("doc_id", "toxic"), ~tested)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select(
+        "doc_id", tested.alias("held_out"), "score", predicted.alias("predicted"), "evidence"
+    )
+
+
+def byte_pair_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with the byte-level vocabulary in ``TOKENIZER_DIR``, decode it, and digest both."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    coded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer).drop("text"), tokenizer)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """List the documents that hold a benchmark item, also with other numbers, names or units."""
+    return decontaminate.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language with models learnt from three quarters of the labelled documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    tested = held_out(4, 2)
+    return language.identify(docs, ~tested).select(
+        "doc_id", tested.alias("held_out"), "lang_pred", "score", "languages"
+    )
+
+
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share at least 85 % of their four-word shingles, directly or through others."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=4, percent=85)
