@@ -27,11 +27,10 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: White space that a cut at each single space would tear apart.
-WIDE_SPACE = regex.compile(r"\s \s|^ \s|\s $")
+SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
 SHORT = 200
 #: Words kept with their ids; beyond that many the store starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 NEVER = 1 << 60
 
 
@@ -51,13 +50,14 @@ class ByteLevelBPE(dict):
         model = spec["model"]
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {f"{a} {b}": rank for rank, (a, b) in enumerate(merges)}
-        self.ids = model["vocab"]
+        vocabulary = model["vocab"]
+        self.ids = {token: np.int32(i).tobytes() for token, i in vocabulary.items()}
         self.letters = byte_letters()
         back = {letter: byte for byte, letter in self.letters.items()}
         added = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
-        size = 1 + max([*self.ids.values(), *added.values()])
+        size = 1 + max([*vocabulary.values(), *added.values()])
         self.token_bytes = [b""] * size
-        for token, i in self.ids.items():
+        for token, i in vocabulary.items():
             self.token_bytes[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
         for token, i in added.items():
             self.token_bytes[i] = token.encode()
@@ -68,18 +68,24 @@ class ByteLevelBPE(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = [i for part in PIECES.findall(piece) for i in self.merge(part)]
-        self[piece] = out = np.array(found, dtype=np.int32).tobytes()
+        word = piece[1:] if piece[:1] == " " else piece
+        if word.isalpha():
+            out = self.merge(piece)
+        elif word[:-1].isalpha() and word[-1] in ",.;:!?":
+            out = self[piece[:-1]] + self.merge(piece[-1])
+        else:
+            out = b"".join(map(self.merge, PIECES.findall(piece)))
+        self[piece] = out
         return out
 
-    def merge(self, piece: str) -> list[int]:
+    def merge(self, piece: str) -> bytes:
         """The ids of one piece."""
         word = "".join(map(self.letters.__getitem__, piece.encode()))
         if len(word) > SHORT:
             bounds = self._merge_long(word)
         else:
             bounds = self._merge_short(word)
-        return [self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])]
+        return b"".join([self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])])
 
     def _merge_short(self, word: str) -> list[int]:
         rank = self.ranks.get
@@ -127,15 +133,14 @@ class ByteLevelBPE(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        parts = self.split_added.split(text) if self.split_added else [text]
+        parts = self.split_added.split(text) if any(token in text for token in self.added) else [text]
         return np.frombuffer(b"".join(
             self.added[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts)
         ), dtype=np.int32)
 
     def _encode_plain(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if WIDE_SPACE.search(text):
+        if any(space in text and space + " " in text for space in SPACES):
+            # A run of white space is one piece, which a cut at each space would tear apart.
             return b"".join([self[piece] for piece in PIECES.findall(text)])
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in rest])
