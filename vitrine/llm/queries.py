@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.common import read_table
-from vitrine.llm import bpe, decontaminate, language, toxicity
+from vitrine.llm import bpe, decontaminate, html_text, language, toxicity, url_rules
 from vitrine.llm.ngram_join import near_duplicates
 
 
@@ -32,6 +32,25 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return html_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: Rules as (host, path, verdict).
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(read_table(spark, root, "pages"), rules)
+
+
 def byte_pair_digests(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary in ``TOKENIZER_DIR``, decode it, and digest both."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
