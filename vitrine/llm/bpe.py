@@ -155,7 +155,7 @@ def _coder(definition: str) -> ByteLevelBPE:
     return ByteLevelBPE(definition)
 
 
-def _shared_definition(df: DataFrame, tokenizer_file: str):
+def shared_definition(df: DataFrame, tokenizer_file: str):
     with open(tokenizer_file, encoding="utf-8") as file:
         return df.sparkSession.sparkContext.broadcast(file.read())
 
@@ -165,7 +165,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, column: str = "text") -> Da
 
     ``tokenizer_file`` is read by the driver only.
     """
-    definition = _shared_definition(df, tokenizer_file)
+    definition = shared_definition(df, tokenizer_file)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         coder = _coder(definition.value)
@@ -179,7 +179,7 @@ def encode_texts(df: DataFrame, tokenizer_file: str, column: str = "text") -> Da
 
 def decode_ids(df: DataFrame, tokenizer_file: str, column: str = "ids") -> DataFrame:
     """``df`` with the column ``decoded``: the text that the token ids in ``column`` stand for; a null gives ''."""
-    definition = _shared_definition(df, tokenizer_file)
+    definition = shared_definition(df, tokenizer_file)
 
     def decode(ids: pa.Array) -> list[pa.Array]:
         coder = _coder(definition.value)

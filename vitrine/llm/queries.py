@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.common import read_table
-from vitrine.llm import bpe, decontaminate, html_text, language, toxicity, url_rules
+from vitrine.llm import bpe, decontaminate, fingerprints, html_text, language, toxicity, training_order, url_rules
 from vitrine.llm.ngram_join import near_duplicates
 
 
@@ -32,6 +34,34 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def training_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents and write their sequences in a keyed random order, as shards of fixed stride."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return training_order.shards(read_table(spark, root, "documents"), tokenizer, end_token=50256, key=2024)
+
+
+def compared_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document, its copy with another last quarter, and compare it with that and the next one."""
+
+    def compare(texts: list[str], following: list[str]) -> list[pa.Array]:
+        changed = list(map(fingerprints.edited, texts, following))
+        own, other, after = map(fingerprints.fingerprints, (texts, changed, following))
+        written = lambda found: pa.array([x.astype(">u4").tobytes().hex() for x in found])
+        return [
+            pa.array(map(len, texts), pa.int64()),
+            pa.array([hashlib.sha256(text.encode()).hexdigest() for text in changed]),
+            written(own), written(other),
+            pa.array(map(fingerprints.likeness, own, other), pa.float64()),
+            pa.array(map(fingerprints.likeness, own, after), pa.float64()),
+        ]
+
+    return fingerprints.with_neighbour(
+        read_table(spark, root, "documents"), compare,
+        "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, "
+        "near_next double",
+    )
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Extract the main text of every web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
