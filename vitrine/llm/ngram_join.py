@@ -12,7 +12,8 @@ if they share enough of their rarest shingles:
   whose longer prefix is worth its extra postings: where a prefix holds
   frequent shingles, asking for more matches saves comparisons.  A pair must
   then reach the smaller ``m`` of the two.
-* Large groups of near copies are joined through one pivot per shingle first.
+* Large groups of near copies are joined through one pivot per shingle first: the
+  text with the most common shingles, which is the likeliest origin of the others.
   Afterwards only pairs from different groups are left to compare, so a group
   of ``n`` copies costs about ``n`` comparisons, and no link between groups is lost.
 * Short bit maps of the sets bound the overlap of a pair from above, which rules
@@ -132,7 +133,7 @@ def _profiles(docs: DataFrame, counts, shingle_words: int, percent: int) -> Data
         seen: set[int] = set()
         for batch in batches:
             for part in row_groups(batch, "text"):
-                keys, sizes, matches, prefixes, bits = [], [], [], [], []
+                keys, sizes, matches, prefixes, bits, common = [], [], [], [], [], []
                 for found in shingle_sets(part.column("text"), shingle_words):
                     sizes.append(len(found))
                     key = int(np.bitwise_xor.reduce(found * (found | np.uint64(1)))) if len(found) else None
@@ -142,25 +143,28 @@ def _profiles(docs: DataFrame, counts, shingle_words: int, percent: int) -> Data
                         matches.append(None)
                         prefixes.append(None)
                         bits.append(None)
+                        common.append(None)
                         continue
                     seen.add(key)
-                    common = np.maximum(often[(found % np.uint64(COUNTERS)).astype(np.int64)] - usual, 0)
-                    order = np.argsort(common, kind="stable")
-                    least, length = choose_prefix(common[order], percent)
+                    more = np.maximum(often[(found % np.uint64(COUNTERS)).astype(np.int64)] - usual, 0)
+                    common.append(float(np.log1p(more).mean()))
+                    order = np.argsort(more, kind="stable")
+                    least, length = choose_prefix(more[order], percent)
                     matches.append(least)
                     prefixes.append(found[order[:length]].astype(np.int64))
                     bits.append(_bit_map(found))
                 yield pa.record_batch(
                     [part.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
                      pa.array(matches, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())),
-                     pa.array(bits, pa.list_(pa.int64()))],
-                    names=["doc_id", "key", "n_shingles", "matches", "prefix", "bits"],
+                     pa.array(bits, pa.list_(pa.int64())), pa.array(common, pa.float32())],
+                    names=["doc_id", "key", "n_shingles", "matches", "prefix", "bits", "common"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(
         profile,
-        f"doc_id {kind}, key bigint, n_shingles bigint, matches int, prefix array<bigint>, bits array<bigint>",
+        f"doc_id {kind}, key bigint, n_shingles bigint, matches int, prefix array<bigint>, bits array<bigint>, "
+        "common float",
     )
 
 
@@ -176,7 +180,7 @@ def _shared_postings(profiles: DataFrame, percent: int) -> DataFrame:
     by_size = Window.partitionBy("token").orderBy("n", "key")
     rows = (
         profiles.where("prefix is not null")
-        .select("key", F.col("n_shingles").alias("n"), "matches", F.explode("prefix").alias("token"))
+        .select("key", F.col("n_shingles").alias("n"), "matches", "common", F.explode("prefix").alias("token"))
         .withColumn("again", F.lag("key").over(by_size).eqNullSafe(F.col("key")))
         .where("not again")
         .withColumn("smaller", F.lag("n").over(by_size))
@@ -184,14 +188,16 @@ def _shared_postings(profiles: DataFrame, percent: int) -> DataFrame:
     )
     return rows.where(
         (F.col("smaller") * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.col("larger") * percent)
-    ).select("token", "key", "n", "matches")
+    ).select("token", "key", "n", "matches", "common")
 
 
 def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Each class with the smallest key among those of similar size that share a shingle with it."""
+    """As ``a`` the class with the most common shingles of those with a shingle and a size like that of ``b``."""
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)))
     rows = postings.withColumn("band", band)
-    pivots = rows.groupBy("token", "band").agg(F.min("key").alias("a"), F.count("*").alias("size")).where("size > 1")
+    pivots = rows.groupBy("token", "band").agg(
+        F.max(F.struct("common", "key"))["key"].alias("a"), F.count("*").alias("size")
+    ).where("size > 1")
     return (
         rows.join(pivots, ["token", "band"])
         .where("key != a")
@@ -203,10 +209,13 @@ def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _labels(stars: DataFrame) -> DataFrame:
-    """The smallest pivot that a class is linked with, or that pivot's own."""
-    first = stars.groupBy(F.greatest("a", "b").alias("key")).agg(F.min(F.least("a", "b")).alias("label"))
-    then = first.select(F.col("key").alias("label"), F.col("label").alias("next"))
-    return first.join(then, "label", "left").select("key", F.coalesce("next", "label").alias("label"))
+    """For each class that is linked with a pivot, or is one, the pivot with the most links."""
+    pivots = stars.groupBy("a").agg(F.count("*").alias("links"))
+    linked = stars.join(pivots, "a").select(F.col("b").alias("key"), "links", "a")
+    return (
+        linked.unionByName(pivots.select(F.col("a").alias("key"), "links", "a"))
+        .groupBy("key").agg(F.max(F.struct("links", "a"))["a"].alias("label"))
+    )
 
 
 def _cross_pairs(postings: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
