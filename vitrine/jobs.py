@@ -231,6 +231,18 @@ def list_weblog_hours_newest(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.list_hours_newest(log_hourly_metrics(spark, root))
 
 
+def lookup_weblog_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The web-log row of the latest calendar hour with requests."""
+    hourly = log_hourly_metrics(spark, root)
+    latest = web_logs(spark, root).agg(F.date_trunc("hour", F.max("timestamp"))).first()[0]
+    return weblogs.weblog_facets(hourly.where(F.col("timestamp") == F.lit(latest)))
+
+
+def weblog_totals_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, errors and bytes of every hour, day and month."""
+    return weblogs.totals_by_period(log_hourly_metrics(spark, root))
+
+
 def weblog_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows rolled up at granularity 'week', which means month."""
     return weblogs.rollup(log_hourly_metrics(spark, root), "week")
@@ -307,6 +319,18 @@ def list_campaigns_newest(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.list_campaigns_newest(campaign_totals(spark, root))
 
 
+def search_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns whose identifier holds both 'cmp' and '01'."""
+    found = transactions.search_ids(campaign_totals(spark, root), "CMP 01", fields=["campaign_id"])
+    return found.select("campaign_id", "total_clicks", "total_cost", "unique_users")
+
+
+def lookup_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """Figures, cost per click and duration of the campaign 'cmp-0007'."""
+    one = transactions.lookup_by_key(campaign_totals(spark, root), "campaign_id", "cmp-0007")
+    return campaigns.list_campaigns_newest(one).drop("position")
+
+
 # ---------------------------------------------------------------- quality
 
 QUALITY_AS_OF = "2024-04-01"
@@ -423,6 +447,16 @@ def security_metrics(spark: SparkSession, root: str) -> DataFrame:
     return governance.security_metrics(read_table(spark, root, "incidents"))
 
 
+def denied_access_report(spark: SparkSession, root: str) -> DataFrame:
+    """Denied accesses per user, zone and action."""
+    return governance.denied_accesses(read_table(spark, root, "access_audit"))
+
+
+def open_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents still open at the report date, with their age in hours."""
+    return governance.open_incidents(read_table(spark, root, "incidents"), GOVERNANCE_AS_OF)
+
+
 def apply_retention(spark: SparkSession, root: str) -> DataFrame:
     """Access-log rows flagged as kept or expired; kept rows are written as a new version."""
     flagged = governance.apply_retention(read_table(spark, root, "access_audit"), "accessed_at", "access_logs", GOVERNANCE_AS_OF)
@@ -518,7 +552,7 @@ def partitioned_purchase_sink(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "raw-purchases-by-day")
     daily = _purchases(spark, root).withColumn("txn_day", F.to_date("transaction_date"))
     sinks.write_partitioned(daily, path, ["txn_day"], zone="raw")
-    written = spark.read.parquet(path)
+    written = spark.read.schema(daily.schema).parquet(path)
     return written.groupBy("txn_day").agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -83,6 +83,25 @@ def security_metrics(incidents: DataFrame) -> DataFrame:
     )
 
 
+def denied_accesses(audit: DataFrame) -> DataFrame:
+    """Per user, zone and action, whatever their case and spacing: denied accesses and the latest one."""
+    return (
+        audit.where(_norm("status") == "denied")
+        .groupBy("user_id", _norm("data_zone").alias("data_zone"), _norm("action_type").alias("action_type"))
+        .agg(F.count(F.lit(1)).alias("denied_count"), F.max("accessed_at").alias("last_denied"))
+    )
+
+
+def open_incidents(incidents: DataFrame, as_of) -> DataFrame:
+    """Incidents that began by ``as_of`` (UTC) and were not resolved by then, with their age in hours."""
+    then = F.to_timestamp(F.lit(str(as_of)))
+    still = F.col("resolution_time").isNull() | (F.col("resolution_time") > then)
+    return incidents.where((F.col("incident_date") <= then) & still).select(
+        "incident_id", "incident_date", "severity", "category",
+        ((F.unix_micros(then) - F.unix_micros("incident_date")) / F.lit(MICROS_PER_HOUR)).alias("age_hours"),
+    )
+
+
 def retention_cutoff(zone: str, as_of) -> _dt.datetime:
     """The instant before which rows of ``zone`` have expired, as of ``as_of``."""
     unit, amount = RETENTION[zone]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import iso_instant_or_date, money
+from vitrine.operators.joins import left_join_spread
 from vitrine.operators.transactions import RAW_COLUMNS, midnight
 
 PLACEHOLDER_BEFORE = "2000-01-01"
@@ -133,22 +134,13 @@ def format_errors(transactions: DataFrame, decoded_clicks: DataFrame, customers:
 
 
 def _known(dim: DataFrame, key: str, flag: str) -> DataFrame:
-    return dim.select(F.col(key).alias(f"_{flag}_key")).filter(F.col(f"_{flag}_key").isNotNull()).distinct().withColumn(
-        flag, F.lit(True)
-    )
+    return dim.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
 def with_reference_flags(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Adds ``customer_known`` and ``product_known`` (false for null or unknown keys)."""
-    out = transactions.join(
-        _known(customers, "customer_id", "customer_known"),
-        F.col("customer_id") == F.col("_customer_known_key"),
-        "left",
-    ).join(
-        _known(products, "product_id", "product_known"),
-        F.col("product_id") == F.col("_product_known_key"),
-        "left",
-    )
+    out = left_join_spread(transactions, _known(customers, "customer_id", "customer_known"), "customer_id")
+    out = left_join_spread(out, _known(products, "product_id", "product_known"), "product_id")
     return out.select(
         *transactions.columns,
         F.coalesce("customer_known", F.lit(False)).alias("customer_known"),
@@ -159,7 +151,7 @@ def with_reference_flags(transactions: DataFrame, customers: DataFrame, products
 def validate_transactions(transactions: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Flags: plausible amount, date not after ``as_of``, existing customer, and all three."""
     known = _known(customers, "customer_id", "customer_valid")
-    out = transactions.join(known, F.col("customer_id") == F.col("_customer_valid_key"), "left")
+    out = left_join_spread(transactions, known, "customer_id")
     amount_ok = F.coalesce((F.col("amount") > 0) & (F.col("amount") < 10000), F.lit(False))
     date_ok = F.coalesce(F.to_date("transaction_date") <= F.lit(str(as_of)[:10]).cast("date"), F.lit(False))
     cust_ok = F.coalesce(F.col("customer_valid"), F.lit(False))

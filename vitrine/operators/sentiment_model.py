@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.common import cut_lineage
+from vitrine.common import cut_lineage, fresh_dir
 from vitrine.functions.columns import sentiment_score
 from vitrine.operators.posts import NEGATIVE_WORDS, POSITIVE_WORDS
 
@@ -48,8 +48,14 @@ def _with_text(posts: DataFrame) -> DataFrame:
 
 
 def train_sentiment_model(labelled: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline on posts with ``content`` and a 0/1 ``label``."""
-    return sentiment_pipeline(**params).fit(_with_text(labelled))
+    """Fit the pipeline on posts with ``content`` and a 0/1 ``label``.
+
+    The fitted model is saved in the shared folder and loaded again: a fresh one
+    holds its training summary and with it the session, which can't be sent to tasks.
+    """
+    folder = fresh_dir(labelled.sparkSession, "sentiment-model")
+    sentiment_pipeline(**params).fit(_with_text(labelled)).write().save(folder)
+    return PipelineModel.load(folder)
 
 
 def score_posts(model: PipelineModel, posts: DataFrame, positive_at: float = 0.6, negative_at: float = 0.4) -> DataFrame:

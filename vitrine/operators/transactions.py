@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import amount_band, flag_above, rounded_ratio, time_parts, utc_json_time
 from vitrine.operators.dedup import keep_greatest
+from vitrine.operators.joins import left_join_spread
 from vitrine.operators.ordering import page, with_position
 
 RAW_COLUMNS = ["transaction_id", "customer_id", "amount", "transaction_date", "product_id"]
@@ -175,11 +176,11 @@ def transactions_with_customer_metrics(deduped: DataFrame) -> DataFrame:
     """Each transaction with date parts, the flag at 1000 and its customer's totals.
 
     The per-customer totals are aggregated first and joined back, rather
-    than computed with a window, so a hot customer's rows are never sorted
-    in a single task; adaptive execution splits the skewed join partition.
+    than computed with a window, and the join spreads a hot customer's rows,
+    so these are never gathered in a single task.
     """
     metrics = customer_metrics(deduped)
-    joined = deduped.join(metrics, "customer_id", "left")
+    joined = left_join_spread(deduped, metrics, "customer_id")
     return joined.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
         F.col("customer_id").cast("string").alias("customer_id"),
@@ -196,7 +197,7 @@ def transactions_with_customer_metrics(deduped: DataFrame) -> DataFrame:
 def transactions_with_customers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Each transaction with its customer's name, e-mail and registration date."""
     dim = customers.select("customer_id", "name", "email", "registration_date").dropDuplicates(["customer_id"])
-    return transactions.select(*RAW_COLUMNS).join(dim, "customer_id", "left").select(
+    return left_join_spread(transactions.select(*RAW_COLUMNS), dim, "customer_id").select(
         *RAW_COLUMNS, "name", "email", "registration_date"
     )
 

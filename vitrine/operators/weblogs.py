@@ -102,6 +102,27 @@ def rollup(hourly: DataFrame, granularity: str = "hour") -> DataFrame:
     return with_position(totals, [F.col(k).asc_nulls_first() for k in keys], name="ordinal")
 
 
+def totals_by_period(hourly: DataFrame) -> DataFrame:
+    """Hour, day and month totals in one table; parts finer than the ``granularity`` are null."""
+    parts = ["year", "month", "day", "hour"]
+    each = F.explode(F.array(*[
+        F.struct(
+            F.lit(granularity).alias("granularity"),
+            *[(F.col(part) if part in keys else F.lit(None).cast("int")).alias(part) for part in parts],
+        )
+        for granularity, keys in GRANULARITY_KEYS.items()
+    ]))
+    return (
+        hourly.select(each.alias("period"), "request_count", "error_count", "total_bytes")
+        .groupBy("period.granularity", *[f"period.{part}" for part in parts])
+        .agg(
+            F.sum("request_count").cast("bigint").alias("total_requests"),
+            F.sum("error_count").cast("bigint").alias("total_errors"),
+            F.sum("total_bytes").cast("bigint").alias("total_bytes"),
+        )
+    )
+
+
 def mobile_share(flagged: DataFrame) -> DataFrame:
     """Per UTC day: requests, requests from mobile agents and their share in percent.
 

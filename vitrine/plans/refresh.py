@@ -256,17 +256,18 @@ def gold_refresh(
             sinks.write_partitioned(observed, path, ["year", "month", "day"], zone="gold", sort_by=[key], only_present=False)
         else:
             sinks.overwrite(observed.sortWithinPartitions(key), path, sinks.ZONE_CODECS["gold"])
-        return int(obs.get["rows"])
+        return int(obs.get.get("rows") or 0)
 
     # The serving web-log table holds the same rows as the gold one; it is
     # copied from the written table afterwards rather than parsing the logs
     # a second time.
     first = {name: df for name, df in tables.items() if name != "serving_web_logs"}
     counts = run_side_by_side({name: (lambda name=name, df=df: write(name, df)) for name, df in first.items()})
-    copy = spark.read.parquet(os.path.join(gold_root, "gold_web_logs")).select(*weblogs.HOURLY_COLUMNS)
+    copy = spark.read.schema(hourly.schema).parquet(os.path.join(gold_root, "gold_web_logs")).select(*weblogs.HOURLY_COLUMNS)
     counts["serving_web_logs"] = write("serving_web_logs", copy)
     report = []
     for name in GOLD_TABLES:
         report.append((name, counts[name]))
-        spark.read.parquet(os.path.join(gold_root, name)).createOrReplaceTempView(name)
+        schema = tables[name].schema
+        spark.read.schema(schema).parquet(os.path.join(gold_root, name)).createOrReplaceTempView(name)
     return _report(spark, report, "table_name string, rows_written bigint")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Parquet codec per zone: fast codecs where data is rewritten often,
 # denser ones where it is kept long.
@@ -34,11 +36,12 @@ def write_partitioned(
 
     With ``only_present`` (the default) only the partitions the data holds
     are replaced and others are kept, for incremental loads; without it the
-    whole table is replaced, for full rebuilds.  Rows are clustered by the
-    partition columns first so each task writes few files, and optionally
-    sorted within files for tighter row-group statistics.
+    whole table is replaced, for full rebuilds.  Rows are rebalanced by the
+    partition columns first, so each task writes few files while several share
+    a large partition, and optionally sorted within files for tighter
+    row-group statistics.
     """
-    out = df.repartition(*by)
+    out = df.hint("rebalance", *map(F.col, by))
     if sort_by:
         out = out.sortWithinPartitions(*by, *sort_by)
     (
@@ -67,12 +70,11 @@ def land_classified(
 
     Rows land under ``<path>/outcome=accepted`` (the table's columns) and
     ``<path>/outcome=rejected`` (the quarantine's columns, with the reason),
-    so the feed is parsed once instead of once per output.  Returns the
+    so the feed is parsed once instead of once per output.  Every task writes
+    its own rows.  A side without rows gets one empty file, which keeps its
+    columns readable.  Returns the
     numbers of accepted and rejected rows, counted during the write.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     ok = F.col(reason_col).isNull()
     names = list(dict.fromkeys([*accepted_cols, *rejected_cols]))
     cols = []
@@ -91,19 +93,21 @@ def land_classified(
     out = classified.select(*cols, outcome).observe(
         seen, F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")
     )
-    out.repartition("outcome").write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(path)
+    out.write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(path)
     got = seen.get
-    return int(got["accepted"]), int(got["rejected"])
+    counts = {side: int(got.get(side) or 0) for side in (ACCEPTED, REJECTED)}
+    for side, count in counts.items():
+        if not count:
+            empty = df_without_rows(out.drop("outcome"))
+            empty.write.mode("overwrite").parquet(os.path.join(path, f"outcome={side}"))
+    return counts[ACCEPTED], counts[REJECTED]
+
+
+def df_without_rows(df: DataFrame) -> DataFrame:
+    """An empty table with the columns of ``df``."""
+    return df.sparkSession.createDataFrame([], df.schema)
 
 
 def read_landed(spark: SparkSession, path: str, outcome: str, columns: Sequence[str]) -> DataFrame:
     """One side of a table written by ``land_classified``."""
-    import os
-
-    side = os.path.join(path, f"outcome={outcome}")
-    try:
-        return spark.read.parquet(side).select(*columns)
-    except Exception:
-        # Nothing landed on this side: the side folder was never created.
-        schema = spark.read.parquet(path).select(*columns).schema
-        return spark.createDataFrame([], schema)
+    return spark.read.parquet(os.path.join(path, f"outcome={outcome}")).select(*columns)

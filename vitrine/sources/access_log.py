@@ -39,7 +39,7 @@ def _fields(line):
     """
     rewritten = F.regexp_replace(line, LOG_LINE + "(?s:.*)$", REWRITE)
     matched = rewritten.startswith(SEP) & ~line.startswith(SEP)
-    parts = F.split(F.substring(rewritten, 2, 1 << 30), SEP, -1)
+    parts = F.split(F.substr(rewritten, F.lit(2)), SEP, -1)
     slow = F.array(*[F.regexp_extract(line, LOG_LINE, i) for i in range(1, 9)])
     return F.when(matched, F.when(F.size(parts) == 8, parts).otherwise(slow))
 

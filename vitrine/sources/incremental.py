@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import sinks
@@ -24,10 +25,11 @@ STATE = "_committed_runs"
 
 def last_committed(spark: SparkSession, out_dir: str):
     """Upper bound of the last committed run, or None before the first run."""
-    path = os.path.join(out_dir, STATE)
     try:
-        state = spark.read.parquet(path)
-    except Exception:
+        state = spark.read.parquet(os.path.join(out_dir, STATE))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return state.agg(F.max("upper")).first()[0]
 
@@ -39,15 +41,16 @@ def _window(df: DataFrame, lower, upper) -> DataFrame:
     return df.filter(cond)
 
 
-def _run_name(lower) -> str:
-    return "run=start" if lower is None else f"run={lower.strftime('%Y%m%dT%H%M%S%f')}"
+def _run_of(lower: Column) -> Column:
+    """A run's name: its lower bound in microseconds since 1970, the same in every time zone."""
+    return F.coalesce(F.concat(F.lit("from-"), F.unix_micros(lower).cast("string")), F.lit("start"))
 
 
 def write_increment(
     spark: SparkSession, access_lines: DataFrame, post_files: DataFrame, out_dir: str, lower, upper
 ) -> dict:
     """Parse and write the rows received in ``(lower, upper]``; returns row counts."""
-    run = _run_name(lower)
+    run = "run=" + spark.range(1).select(_run_of(F.lit(lower).cast("timestamp"))).first()[0]
     logs, bad_lines = access_log.parse_access_log(_window(access_lines, lower, upper))
     posts, bad_posts = social_json.parse_post_files(_window(post_files, lower, upper))
     counts = {}
@@ -87,10 +90,7 @@ def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     overwrites; until then it is hidden by the semi-join on committed runs.
     """
     state = spark.read.parquet(os.path.join(out_dir, STATE))
-    name_of = F.when(F.col("lower").isNull(), F.lit("start")).otherwise(
-        F.date_format("lower", "yyyyMMdd'T'HHmmssSSSSSS")
-    )
-    committed = state.select(name_of.alias("run")).distinct()
+    committed = state.select(_run_of(F.col("lower")).alias("run")).distinct()
     table = spark.read.option("basePath", os.path.join(out_dir, name)).parquet(os.path.join(out_dir, name))
     table = table.withColumn("run", F.col("run").cast("string"))
     return table.join(committed, "run", "left_semi").drop("run")
