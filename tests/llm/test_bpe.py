@@ -12,7 +12,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [
     None, "", " ", "  ", "\n", "a", " a", "a ", "a  b", "a   b\n \n c", "don't I'LL we're 's", "naïve café №5 x²",
     "日本語のテキスト。", "emoji 👩‍👩‍👧 ok", "tab\tand\x0bvt\x1cfs\x85nel\xa0nbsp", "<|endoftext|>", "a<|endoftext|> b <|endoftext|>",
-    "x" * 5000, "ab" * 700 + " " + "1234567890" * 60, "a　b   c", "﻿bom \x00 nul", "a\n b", "a \nb", " \n\n  x  ",
+    " " * 3000 + "a", "x" * 5000, "ab" * 700 + " " + "1234567890" * 60, "a　b   c", "﻿bom \x00 nul", "a\n b", "a \nb", " \n\n  x  ",
 ]
 
 
@@ -41,7 +41,7 @@ def test_long_and_short_words_merge_alike():
     rng = random.Random(3)
     for _ in range(300):
         word = "".join(rng.choice("theinga") for _ in range(rng.randint(1, 60)))
-        assert coder._merge_short(word) == coder._merge_long(word)
+        assert coder.merge([word])[word] == coder._merge_long(word.encode())
 
 
 def test_empty_table(spark):

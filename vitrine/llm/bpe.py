@@ -3,17 +3,20 @@
 The vocabulary comes from a tokenizer file in the JSON format of the tokenizers
 library (byte-level BPE).  Ids and decoded texts equal that library's.
 
-A short word keeps its part boundaries and the ranks of adjacent parts in two
-plain arrays: the lowest rank is found by a scan, its boundary is deleted, and
-the two ranks beside it are looked up again.  Long runs without a break use a
-heap instead, so their cost stays near linear.
+Words not met before are merged together, one row of two matrices each: the
+parts of the word and the ranks of adjacent parts.  Each turn finds the lowest
+rank of every row by a scan, deletes its boundary, and looks the two ranks
+beside it up again.  Long runs without a break use a heap instead, so their
+cost stays near linear.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +31,13 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
-SHORT = 200
+#: Pieces of up to so many bytes are merged in matrices as wide as the next of these.
+WIDTHS = [8, 12, 16, 32, 64, 200]
 #: Words kept with their ids; beyond that many the store starts afresh.
-REMEMBERED = 1_000_000
-NEVER = 1 << 60
+REMEMBERED = 500_000
+#: Text encoded at a time, which bounds the words merged together.
+BLOCK_BYTES = 2 << 20
+NEVER = 1 << 40
 
 
 def byte_letters() -> dict[int, str]:
@@ -41,19 +47,14 @@ def byte_letters() -> dict[int, str]:
     return letters | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in letters)}
 
 
-class ByteLevelBPE(dict):
-    """Maps a space-led word to its ids as little-endian 32-bit integers, worked out on first use."""
+class ByteLevelBPE:
+    """Encodes and decodes texts; ids of words are kept as little-endian 32-bit integers."""
 
     def __init__(self, definition: str):
-        super().__init__()
         spec = json.loads(definition)
-        model = spec["model"]
-        merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.ranks = {f"{a} {b}": rank for rank, (a, b) in enumerate(merges)}
-        vocabulary = model["vocab"]
-        self.ids = {token: np.int32(i).tobytes() for token, i in vocabulary.items()}
-        self.letters = byte_letters()
-        back = {letter: byte for byte, letter in self.letters.items()}
+        vocabulary = spec["model"]["vocab"]
+        letters = byte_letters()
+        back = {letter: byte for byte, letter in letters.items()}
         added = {token["content"]: token["id"] for token in spec.get("added_tokens", [])}
         size = 1 + max([*vocabulary.values(), *added.values()])
         self.token_bytes = [b""] * size
@@ -61,89 +62,121 @@ class ByteLevelBPE(dict):
             self.token_bytes[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
         for token, i in added.items():
             self.token_bytes[i] = token.encode()
+
+        self.byte_ids = np.array([vocabulary[letters[b]] for b in range(256)])
+        self.gap = size  # stands beside the first and last part of a word; merges with nothing
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self.merged = np.array([vocabulary[a + b] for a, b in pairs])
+        keys = np.array([self._pair(vocabulary[a], vocabulary[b]) for a, b in pairs])
+        self.pair_ranks = dict(zip(keys.tolist(), range(len(keys))))
+        self.ranks = np.append(np.argsort(keys), NEVER)
+        self.pairs = np.append(keys[self.ranks[:-1]], self._pair(self.gap, self.gap) + 1)
+
         self.added = {token: np.int32(i).tobytes() for token, i in added.items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
+        self.words: dict[str, bytes] = dict(self.added)
+
+    def _pair(self, a, b):
+        return a * (self.gap + 1) + b
+
+    def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The ranks of pairs of parts, ``NEVER`` for those that don't merge."""
+        pairs = self._pair(a, b)
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], NEVER)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        cut = list(map(self._cut, texts))
+        if len(self.words) > REMEMBERED:
+            self.words = dict(self.added)
+        self._learn(set(chain.from_iterable(cut)).difference(self.words))
+        ids = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(ids, words)), dtype=np.int32) for words in cut]
+
+    def _cut(self, text: str) -> list[str]:
+        """The text in words that no merge crosses; added tokens are words of their own."""
+        if any(token in text for token in self.added):
+            parts = self.split_added.split(text)
+            return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self._cut(part))]
+        if any(space in text and space + " " in text for space in SPACES):
+            # A run of white space is one piece, which a cut at each space would tear apart.
+            return PIECES.findall(text)
+        first, *rest = text.split(" ")
+        return [first, *[" " + word for word in rest]]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        pieces = {word: [word] if word[1:].isalpha() and word[0] == " " else PIECES.findall(word) for word in words}
+        ids = self.merge(list(set(chain.from_iterable(pieces.values()))))
+        self.words.update((word, b"".join(map(ids.__getitem__, found))) for word, found in pieces.items())
+
+    def merge(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece."""
+        written = [piece.encode() for piece in pieces]
+        sizes = np.array(list(map(len, written)), dtype=np.int64)
+        widths = np.searchsorted(WIDTHS, sizes)
+        out: dict[str, bytes] = {}
+        for i, width in enumerate(WIDTHS):
+            own = np.flatnonzero(widths == i)
+            if len(own):
+                found = self._merge_short([written[j] for j in own], sizes[own], width)
+                out.update(zip([pieces[j] for j in own], found))
+        for j in np.flatnonzero(widths == len(WIDTHS)):
+            out[pieces[j]] = self._merge_long(written[j])
+        return out
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        word = piece[1:] if piece[:1] == " " else piece
-        if word.isalpha():
-            out = self.merge(piece)
-        elif word[:-1].isalpha() and word[-1] in ",.;:!?":
-            out = self[piece[:-1]] + self.merge(piece[-1])
-        else:
-            out = b"".join(map(self.merge, PIECES.findall(piece)))
-        self[piece] = out
+    def _merge_short(self, words: list[bytes], sizes: np.ndarray, width: int) -> list[bytes]:
+        out = [b""] * len(words)
+        parts = np.full((len(words), width + 2), self.gap)
+        letters = np.array(words, dtype=f"S{width}").view(np.uint8).reshape(-1, width)
+        parts[:, 1:-1] = np.where(np.arange(width) < sizes[:, None], self.byte_ids[letters], self.gap)
+        ranks = self._rank(parts[:, :-1], parts[:, 1:])
+        rows = np.arange(len(words))
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(rows)), at]
+            done = least == NEVER
+            if done.any():
+                real = parts[done] != self.gap
+                ids = parts[done][real].astype("<i4").tobytes()
+                stops = (4 * np.cumsum(real.sum(axis=1))).tolist()
+                for row, start, stop in zip(rows[done].tolist(), [0, *stops], stops):
+                    out[row] = ids[start:stop]
+                rows, parts, ranks, at, least = (x[~done] for x in (rows, parts, ranks, at, least))
+            # Every row loses one part and one rank, so the matrices stay whole.
+            i, n = np.arange(len(rows)), parts.shape[1] - 1
+            parts = parts[np.arange(n + 1) != at[:, None] + 1].reshape(-1, n)
+            ranks = ranks[np.arange(n) != at[:, None]].reshape(-1, n - 1)
+            parts[i, at] = self.merged[least]
+            ranks[i, at - 1] = self._rank(parts[i, at - 1], parts[i, at])
+            ranks[i, at] = self._rank(parts[i, at], parts[i, at + 1])
         return out
 
-    def merge(self, piece: str) -> bytes:
-        """The ids of one piece."""
-        word = "".join(map(self.letters.__getitem__, piece.encode()))
-        if len(word) > SHORT:
-            bounds = self._merge_long(word)
-        else:
-            bounds = self._merge_short(word)
-        return b"".join([self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])])
-
-    def _merge_short(self, word: str) -> list[int]:
-        rank = self.ranks.get
-        bounds = list(range(len(word) + 1))
-        ranks = [rank(f"{a} {b}", NEVER) for a, b in zip(word, word[1:])]
-        while ranks:
-            least = min(ranks)
-            if least == NEVER:
-                break
-            i = ranks.index(least)
-            del ranks[i], bounds[i + 1]
-            start, stop = bounds[i], bounds[i + 1]
-            merged = word[start:stop]
-            if i:
-                ranks[i - 1] = rank(f"{word[bounds[i - 1]:start]} {merged}", NEVER)
-            if i < len(ranks):
-                ranks[i] = rank(f"{merged} {word[stop:bounds[i + 2]]}", NEVER)
-        return bounds
-
-    def _merge_long(self, word: str) -> list[int]:
-        n = len(word)
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        alive = [True] * (n + 1)
+    def _merge_long(self, word: bytes) -> bytes:
+        parts = [self.gap, *self.byte_ids[list(word)].tolist(), self.gap]
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        heap: list[tuple[int, int, int, int]] = []
 
         def offer(start: int) -> None:
-            middle = after[start]
-            if middle < n:
-                rank = self.ranks.get(f"{word[start:middle]} {word[middle:after[middle]]}")
-                if rank is not None:
-                    heapq.heappush(heap, (rank, start, middle, after[middle]))
+            a, b = parts[start], parts[after[start]]
+            rank = self.pair_ranks.get(self._pair(a, b))
+            if rank is not None:
+                heapq.heappush(heap, (rank, start, a, b))
 
-        heap: list[tuple[int, int, int, int]] = []
-        for i in range(n - 1):
+        for i in range(len(word)):
             offer(i)
         while heap:
-            _, start, middle, stop = heapq.heappop(heap)
-            if not (alive[start] and alive[middle] and after[start] == middle and after[middle] == stop):
+            rank, start, a, b = heapq.heappop(heap)
+            middle = after[start]
+            if parts[start] != a or parts[middle] != b:
                 continue
-            alive[middle] = False
-            after[start], before[stop] = stop, start
+            parts[start], parts[middle] = int(self.merged[rank]), self.gap
+            after[start] = after[middle]
+            before[after[start]] = start
+            offer(before[start])
             offer(start)
-            if start:
-                offer(before[start])
-        return [i for i in range(n + 1) if alive[i]]
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        parts = self.split_added.split(text) if any(token in text for token in self.added) else [text]
-        return np.frombuffer(b"".join(
-            self.added[part] if i % 2 else self._encode_plain(part) for i, part in enumerate(parts)
-        ), dtype=np.int32)
-
-    def _encode_plain(self, text: str) -> bytes:
-        if any(space in text and space + " " in text for space in SPACES):
-            # A run of white space is one piece, which a cut at each space would tear apart.
-            return b"".join([self[piece] for piece in PIECES.findall(text)])
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
+        return np.array([part for part in parts if part != self.gap], dtype="<i4").tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for; bytes that are no UTF-8 become U+FFFD."""
@@ -169,12 +202,12 @@ def encode_texts(df: DataFrame, tokenizer_file: str, column: str = "text") -> Da
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         coder = _coder(definition.value)
-        found = [coder.encode(text or "") for text in texts.to_pylist()]
+        found = coder.encode([text or "" for text in texts.to_pylist()])
         bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
         values = np.concatenate([np.zeros(0, np.int32), *found])
         return [pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))]
 
-    return with_computed(df, column, "ids array<int>", encode)
+    return with_computed(df, column, "ids array<int>", encode, BLOCK_BYTES)
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, column: str = "ids") -> DataFrame:
