@@ -10,6 +10,7 @@ a reader can start at any slot without an index.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,27 @@ PER_SHARD = 512
 FEISTEL_ROUNDS = 6
 
 
-class PackingCoder(ByteLevelBPE):
-    """The same ids by a compiled merge."""
+class PackingCoder:
+    """Gives the ids of ``ByteLevelBPE`` by a compiled encoder."""
 
     def __init__(self, definition: str):
-        super().__init__(definition)
-        own = range(len(self.ids) - len(self.added.keys() & self.ids.keys()))
+        self.plain = ByteLevelBPE(definition)
+        special = {token: int(np.frombuffer(i, np.int32)[0]) for token, i in self.plain.added.items()}
+        ranks = {token: i for i, token in enumerate(self.plain.token_bytes) if i not in special.values()}
         self.compiled = tiktoken.Encoding(
-            "packing", pat_str=PIECES.pattern, mergeable_ranks={self.token_bytes[i]: i for i in own}, special_tokens={}
+            "packing", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens=special
         )
 
-    def merge(self, piece: str) -> bytes:
-        return np.array(self.compiled.encode_ordinary(piece), dtype=np.int32).tobytes()
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.compiled.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        except ValueError:  # its patterns can't take white space of about a million characters
+            return self.plain.encode([text])[0]
+
+
+@lru_cache(maxsize=1)
+def _coder(definition: str) -> PackingCoder:
+    return PackingCoder(definition)
 
 
 def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -67,7 +77,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_token: int) -> DataFrame:
     definition = shared_definition(docs, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, number = PackingCoder(definition.value), 0
+        coder, number = _coder(definition.value), 0
         rest, end = np.zeros(0, np.int32), np.array([end_token], np.int32)
 
         def rows(tokens: np.ndarray) -> pa.RecordBatch:
