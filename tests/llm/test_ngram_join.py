@@ -58,6 +58,21 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert len(found) == len(rows)
 
 
+def test_long_texts(spark):
+    """Made-up texts whose sizes lie on both sides of a change of map length; some are just too different."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("aeioudnst") for _ in range(7))
+    rows = []
+    for size in (1030, 2050, 4100):
+        base = [word() for _ in range(size)]
+        for change in (0.03, 0.12, 0.17, 0.3):
+            at = int(size * change)
+            rows += [base[at:], base + [word() for _ in range(at)], base[:-at] + [word() for _ in range(at)]]
+    rows = list(enumerate(" ".join(words) for words in rows))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 4, 85)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []

@@ -16,7 +16,7 @@ if they share enough of their rarest shingles:
   text with the most common shingles, which is the likeliest origin of the others.
   Afterwards only pairs from different groups are left to compare, so a group
   of ``n`` copies costs about ``n`` comparisons, and no link between groups is lost.
-* Short bit maps of the sets bound the overlap of a pair from above, which rules
+* Bit maps as long as the sets bound the overlap of a pair from above, which rules
   most other pairs out before any text is moved.
 """
 
@@ -40,6 +40,7 @@ COUNTERS = 1 << 20
 MOST_MATCHES = 4
 #: What comparing two sets costs, in postings read.
 COMPARISON_COST = 20
+#: Bits in the map of a short text; longer ones get the next power of two from twice their shingles on.
 MAP_BITS = 2048
 
 
@@ -50,8 +51,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     (A-Z read as a-z) have a Jaccard similarity of at least ``percent`` / 100.
     ``component_id`` is the smallest ``doc_id`` that links lead to.  Documents
     without words, nulls included, have no shingles and no links.  Other
-    columns of ``docs`` are not read.
+    columns of ``docs`` are not read.  ``percent`` is above 50.
     """
+    if not 50 < percent <= 100:
+        raise ValueError(f"percent must be above 50 and at most 100, not {percent}")
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     folder = fresh_dir(spark, "ngram-join")
@@ -169,9 +172,10 @@ def _profiles(docs: DataFrame, counts, shingle_words: int, percent: int) -> Data
 
 
 def _bit_map(found: np.ndarray) -> np.ndarray:
-    """``MAP_BITS`` bits, of which each shingle sets one."""
-    bits = np.zeros(MAP_BITS, dtype=bool)
-    bits[(found >> np.uint64(24)).astype(np.int64) % MAP_BITS] = True
+    """A power of two of bits, of which each shingle sets one."""
+    size = max(MAP_BITS, 1 << (2 * len(found) - 1).bit_length())
+    bits = np.zeros(size, dtype=bool)
+    bits[(found >> np.uint64(24)).astype(np.int64) % size] = True
     return np.packbits(bits).view(np.int64)
 
 
@@ -248,16 +252,22 @@ def _possible(pairs: DataFrame, postings: DataFrame, maps: DataFrame, percent: i
     """The pairs whose overlap may be large enough.
 
     Each bit that only one set has stands for at least one shingle that the
-    other lacks.
+    other lacks.  Sizes of similar sets are so close that one map is at most
+    twice as long as the other; its halves are then laid over each other.
     """
     sizes = postings.groupBy("key").agg(F.first("n").alias("n")).join(maps, "key")
     a, b = (sizes.select(*[F.col(c).alias(f"{c}_{x}") for c in ("key", "n", "bits")]) for x in "ab")
+    half = lambda x: (F.size(x) / 2).cast("int")
+    as_short = lambda x, y: F.when(F.size(x) <= F.size(y), F.col(x)).otherwise(
+        F.zip_with(F.slice(x, 1, half(x)), F.slice(x, half(x) + 1, half(x)), lambda p, q: p.bitwiseOR(q))
+    )
     lacks = lambda x, y: F.aggregate(  # how many bits of x are not in y
         F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))), F.lit(0), lambda t, n: t + n
     )
-    most = F.least(F.col("n_a") - lacks("bits_a", "bits_b"), F.col("n_b") - lacks("bits_b", "bits_a"))
+    most = F.least(F.col("n_a") - lacks("map_a", "map_b"), F.col("n_b") - lacks("map_b", "map_a"))
     return (
         pairs.join(a, pairs.a == a.key_a).join(b, pairs.b == b.key_b)
+        .withColumns({"map_a": as_short("bits_a", "bits_b"), "map_b": as_short("bits_b", "bits_a")})
         .withColumn("most", most)
         .where(F.col("most") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("most")) * percent)
         .select("a", "b")
