@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import columns as C
 from vitrine.operators import campaigns, governance, ordering, posts, transactions, weblogs
-from vitrine.sources import access_log, sql_dump
+from vitrine.sources import access_log, social_json, sql_dump
 from vitrine.streaming import clicks as stream
 
 
@@ -240,3 +240,33 @@ def test_large_input_settings_keep_startup_values(spark):
     finally:
         for key in changed:
             spark.conf.unset(key)
+
+
+def test_odd_post_elements_and_bodies(spark):
+    """Made-up files: an odd element is rejected alone, text after the document rejects the file."""
+    post = '{"post_id": "%s", "likes": 3, "tags": ["B", "a"], "more": {"x": 1}}'
+    bodies = {
+        "elements": '{"posts": [5, "text", null, [%s], %s, {"post_id": null}, %s]}' % (post % "no", post % "p1", post % "p2"),
+        "spaces": ' \n{"posts": [{"post_id": "p3", "likes": "many", "content": "caf\u00e9 \\"x\\""}]}\n ',
+        "none": '{"posts": []}',
+        "text": '{"posts": [%s]} more' % (post % "no"),
+        "comma": '{"posts": [%s]}, {}' % (post % "no"),
+        "bracket": '{"posts": [%s]}]' % (post % "no"),
+        "brace": '{"posts": [%s]}}' % (post % "no"),
+        "array": '[{"posts": [%s]}]' % (post % "no"),
+        "number": '{"posts": 5}',
+        "cut": '{"posts": [%s' % (post % "no"),
+        "empty": "",
+        "null": None,
+    }
+    files = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    accepted, rejected = social_json.parse_post_files(files)
+    got = {r.post_id: (r.file_name, r.likes, r.tags, r.content) for r in accepted.collect()}
+    assert got == {
+        "p1": ("elements", 3, ["B", "a"], None),
+        "p2": ("elements", 3, ["B", "a"], None),
+        "p3": ("spaces", None, None, 'café "x"'),
+    }
+    whole = {"text", "comma", "bracket", "brace", "array", "number", "cut", "empty", "null"}
+    assert sorted(r.file_name for r in rejected.collect()) == sorted([*whole, *["elements"] * 5])
+    assert social_json.classify_posts(files).where("reason is null").count() == 3
