@@ -100,3 +100,10 @@ def test_every_token_has_one_slot(spark):
     assert (tokens != 50256).sum() == sum(len(coder.encode(r.text)) for r in docs.collect() if r.text)
     assert training_order.read_from(written, 3).count() == len(rows) - 3
     assert training_order.shards(docs.limit(0), FILE, 50256, 1).collect() == []
+
+
+def test_compiled_ids_equal_the_plain_ones():
+    with open(FILE, encoding="utf-8") as file:
+        coder = training_order.PackingCoder(file.read())
+    for text in ["", "a  b\n \nc's <|endoftext|> é日本", " " * 1_500_000 + "a", "x" * 20_000]:
+        assert np.array_equal(coder.encode(text), coder.plain.encode([text])[0])
