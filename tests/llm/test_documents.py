@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontaminate, fingerprints, language, toxicity, training_order
@@ -35,6 +36,16 @@ def test_disguised_insults_score_high_and_clean_texts_low(spark):
     assert toxicity.score(none, labels, F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("toxic", [50, 80])
+def test_insults_are_learnt_when_most_labels_are_toxic(spark, toxic):
+    rows = texts(1, 100 - toxic) + texts(2, toxic, ["idiot", "moron", "stupid"]) + ["read m0r0n about", *texts(3, 5)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 100 - toxic)) for i in range(100)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score(docs, labels, F.lit(True)).collect()}
+    assert found[100] >= 0.7
+    assert all(found[i] < 0.5 for i in range(101, 106))
+
+
 def test_languages_and_mixtures(spark):
     words = {"xx": "sator arepo tenet opera rotas".split(), "yy": "blick knurz grumpf schlick zwirn".split()}
     rng = random.Random(5)

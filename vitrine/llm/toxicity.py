@@ -33,6 +33,8 @@ TRAINING_ROWS = 20_000
 VOCABULARY = 2_000
 BEGINNINGS = range(5, 9)
 LEAST_DOCUMENTS = 3
+#: How many times more often a telling word stands in a toxic document than in a clean one, at least.
+TYPICAL = 2
 REMEMBERED = 400_000
 
 #: Letters that a digit or symbol may stand for.
@@ -176,7 +178,8 @@ def score(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
     documents where ``may_learn`` is true.  Above ``TRAINING_ROWS`` of them it
     takes a fixed sample by the hash of ``doc_id``.  A null or empty text scores
     as one without evidence.  Rows with a null label are not learnt from.  If
-    the labels hold one class only, every document gets that class's score.
+    the labels hold one class only, every document gets that class's score; if no
+    word tells the classes apart, every document gets 0.5.
     """
     costs = docs.sparkSession.sparkContext.broadcast(letter_costs(docs))
     base, weights = _learn(docs, labels, may_learn, costs)
@@ -218,13 +221,14 @@ def _learn(docs: DataFrame, labels: DataFrame, may_learn: Column, costs) -> tupl
     typical = (
         words.select("toxic", F.explode("words").alias("word"))
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= 2 * usual * F.col("n")))
+        .where(F.col("toxic") >= LEAST_DOCUMENTS)
+        .where(F.col("toxic") / toxic >= TYPICAL * (F.col("n") - F.col("toxic")) / (total - toxic))
         .orderBy(F.desc((F.col("toxic") - usual * F.col("n")) / F.sqrt("n")), "word")
         .limit(VOCABULARY)
     )
     vocabulary = [row.word for row in typical.collect()]  # VOCABULARY words at most
     if not vocabulary:
-        return float(np.log(usual / (1 - usual))), {}
+        return 0.0, {}  # both classes count alike, as below
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     rows = counter.setBinary(True).transform(words).select(
         "features",
