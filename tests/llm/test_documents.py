@@ -36,6 +36,18 @@ def test_disguised_insults_score_high_and_clean_texts_low(spark):
     assert toxicity.score(none, labels, F.lit(True)).collect() == []
 
 
+def test_insults_in_spelled_out_phrases_are_found(spark):
+    bad = ["idiot", "moron"]  # stand-ins for toxic words
+    rows = texts(1, 60, ["you", "such a"]) + texts(2, 60, bad)
+    spelled = ["y o u i d i o t", "s u c h a m o r o n", "y.o.u.1.d.1.o.t", "r e a d a b o u t m u s i c"]
+    docs = spark.createDataFrame(list(enumerate(rows + spelled)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score(docs, labels, F.lit(True)).collect()}
+    assert [found[120 + i] >= 0.7 for i in range(4)] == [True, True, True, False]
+    restored = toxicity.restore_texts(docs).where("doc_id in (120, 121, 123)").orderBy("doc_id").collect()
+    assert [r.restored for r in restored] == ["you idiot", "such a moron", "read about music"]
+
+
 @pytest.mark.parametrize("toxic", [50, 80])
 def test_insults_are_learnt_when_most_labels_are_toxic(spark, toxic):
     rows = texts(1, 100 - toxic) + texts(2, toxic, ["idiot", "moron", "stupid"]) + ["read m0r0n about", *texts(3, 5)]

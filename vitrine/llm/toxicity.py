@@ -3,7 +3,9 @@
 A disguised word is read as the noisy form of a plain one.  Its characters span
 a lattice of readings (``1`` may be ``i`` or ``l``, a symbol may be padding, a
 stretched letter may stand for one or two), and the Viterbi algorithm picks the
-likeliest path under a letter model counted over all documents.  A logistic
+likeliest path under a letter model counted over all documents.  Letters that
+stand apart may spell several words; there the path also decides where words
+end, by the frequency of each word in all documents.  A logistic
 model over the restored words and their beginnings then scores the text.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from vitrine.common import fresh_dir
 from vitrine.llm.columns import with_computed
 from vitrine.llm.counting import summed_tables
-from vitrine.llm.hashing import row_groups, text_bytes
+from vitrine.llm.hashing import row_groups, span_hashes, text_bytes, word_hashes, word_spans
 from vitrine.llm.language import CLASSES, TEXT_BYTES, TRIPLES
 from vitrine.llm.lookup import rows_with
 
@@ -46,6 +48,14 @@ READINGS = {
 LOOKALIKES = str.maketrans("аеіјорсухѕԁαοιν", "aeijopcyxsdaoiv")
 
 DROP, SPLIT, READ, KEEP, SHORTEN = 0.7, 2.0, 1.0, 15.0, 0.7
+#: Price of a spelled-out word that no document has plainly, and of each of its letters.
+NEW_WORD, NEW_LETTER = 4.0, 1.0
+#: Letters of a word in a spelled-out phrase, at most; longer ones are read in parts.
+LONGEST = 24
+#: Bits of a word's hash that each table of word counts leaves out.
+SHIFTS = (0, 15, 30, 46)
+#: Starts of words that are priced together.
+STARTS = 1024
 EDGES = ".,;:?\"'()[]{}<>|/\\-_–—…«»„“”‘’&%#~^=`"
 #: Symbols repeated at either end of a word are decoration.
 DECORATION = re.compile(r"^([^\w\s])\1+|([^\w\s])\2+$")
@@ -55,39 +65,58 @@ SEPARATORS = re.compile(r"[ .,\-_/|~]+")
 SPELLED = re.compile(r"(?<![\w@$!*])[\w@$!*](?:[ .,\-_/|~]{1,3}[\w@$!*]){3,}(?![\w@$!*])")
 
 
-def letter_costs(docs: DataFrame) -> np.ndarray:
-    """Minus the log-probability of each letter class after the two before it; class 0 ends a word."""
+def letter_costs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Minus the log-probabilities of letters and of words.
+
+    The first has each letter class after the two before it; class 0 ends a
+    word.  The second has a table of word hashes for each of ``word_slots``.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
-        total = np.zeros(TRIPLES, dtype=np.int64)
+        total = np.zeros((len(names), TRIPLES), dtype=np.int64)
         for batch in batches:
             for part in row_groups(batch, "text", TEXT_BYTES):
-                data, _ = text_bytes(part.column("text"))
+                data, bounds = text_bytes(part.column("text"))
                 kind = np.concatenate([np.zeros(2, np.int32), CLASSES[data], np.zeros(1, np.int32)])
                 second, before, last = kind[:-2], kind[1:-1], kind[2:]
                 triples = (np.where(before > 0, second, 0) * 64 + before) * 64 + last
-                total += np.bincount(triples[(last > 0) | (before > 0)], minlength=TRIPLES)
-        return {"letters": total}
+                total[0] += np.bincount(triples[(last > 0) | (before > 0)], minlength=TRIPLES)
+                words = span_hashes(data, *word_spans(data, bounds, CLASSES > 0))
+                for table, slots in zip(total[1:], word_slots(words)):
+                    table += np.bincount(slots, minlength=TRIPLES)
+        return dict(zip(names, total))
+
+    names = ["letters", *(f"words {shift}" for shift in SHIFTS)]
+    tables = summed_tables(docs.select("text"), count, TRIPLES)
+    letters, *words = (tables.get(name, np.zeros(TRIPLES)) for name in names)
+    letters = letters.reshape(64, 64, 64) + 0.05
+    words = np.stack(words)
+    shared = np.quantile(words, 0.9, axis=1, keepdims=True)  # so much may come from rare words in one slot
+    words = np.where(words > shared, words, 1e-200) / max(1, words[0].sum())
+    return -np.log(letters / letters.sum(axis=2, keepdims=True)).astype(np.float32), -np.log(words).astype(np.float32)
+
 
-    counts = summed_tables(docs.select("text"), count, TRIPLES).get("letters", np.zeros(TRIPLES))
-    counts = counts.reshape(64, 64, 64) + 0.05
-    return -np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
+def word_slots(hashes: np.ndarray) -> list[np.ndarray]:
+    """Where each word counts in each table; the smallest of its counts is the best estimate."""
+    return [((hashes >> np.uint64(shift)) % np.uint64(TRIPLES)).astype(np.int64) for shift in SHIFTS]
 
 
 class Restorer(dict):
     """Maps a lower-case token to what ``select`` takes from the plain words it stands for, on first use."""
 
-    def __init__(self, costs: np.ndarray, select: Callable[[list[str]], Iterable[str]] = list):
+    def __init__(self, costs: tuple[np.ndarray, np.ndarray], select: Callable[[list[str]], Iterable[str]] = list):
         super().__init__()
-        self.costs = costs.reshape(64 * 64, 64)
+        self.costs = costs[0].reshape(64 * 64, 64)
+        self.words = costs[1]
         self.select = select
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
         words = self.restore(token).split()
-        if len(words) == 1 and SPELLED.fullmatch(token):  # a one-letter word may stand beside a spelled-out one
-            words += [words[0][1:], words[0][:-1]]
+        if SPELLED.fullmatch(token):  # it may also be one word that no document has plainly, beside a one-letter word
+            whole = self.decode(SEPARATORS.sub("", token).translate(LOOKALIKES))
+            words = list(dict.fromkeys([*words, whole, whole[1:], whole[:-1]]))
         self[token] = found = tuple(self.select(words))
         return found
 
@@ -96,7 +125,7 @@ class Restorer(dict):
         if token.isalpha() and token.isascii() and not STRETCHED.search(token):
             return token
         if SPELLED.fullmatch(token):
-            token = SEPARATORS.sub("", token)
+            return self.phrase(SEPARATORS.sub("", token).translate(LOOKALIKES))
         core = unicodedata.normalize("NFKC", token).lower().translate(LOOKALIKES)
         core = "".join(c for c in core if unicodedata.category(c) != "Cf")
         core = DECORATION.sub("", core.strip(EDGES)).strip(EDGES).rstrip("!")
@@ -106,20 +135,56 @@ class Restorer(dict):
 
     def decode(self, noisy: str) -> str:
         """Viterbi path through the readings of ``noisy``; a state is the last two letter classes."""
-        best = {0: (0.0, "")}
+        best = {0: (0.0, 0.0, "")}
         for options in lattice(noisy):
-            then: dict[int, tuple[float, str]] = {}
-            for state, (cost, text) in best.items():
-                for letters, price in options:
-                    total, now = cost + price, state
-                    for kind in CLASSES[list(letters.encode())].tolist():
-                        if kind or now:
-                            total += float(self.costs[now, kind])
-                        now = (now % 64) * 64 + kind if kind else 0
-                    if now not in then or total < then[now][0]:
-                        then[now] = (total, text + letters)
-            best = then
-        return min((cost + float(self.costs[state, 0]), text) for state, (cost, text) in best.items())[1]
+            best = self.extended(best, options)
+        return min((cost + float(self.costs[state, 0]), text) for state, (cost, _, text) in best.items())[1]
+
+    def extended(self, best: dict[int, tuple], options: list[tuple[str, float]]) -> dict[int, tuple]:
+        """The best paths after one more step: for each state the whole cost, the readings' part of it, and the text."""
+        then: dict[int, tuple[float, float, str]] = {}
+        for state, (cost, read, text) in best.items():
+            for letters, price in options:
+                total, now = cost + price, state
+                for kind in CLASSES[list(letters.encode())].tolist():
+                    if kind or now:
+                        total += float(self.costs[now, kind])
+                    now = (now % 64) * 64 + kind if kind else 0
+                if now not in then or total < then[now][0]:
+                    then[now] = (total, read + price, text + letters)
+        return then
+
+    def phrase(self, noisy: str) -> str:
+        """The likeliest words that the letters ``noisy`` spell, where a word may end after each of them."""
+        steps = []
+        for run in re.finditer(r"(.)\1*", noisy, re.DOTALL):
+            again = [("", SHORTEN if len(run[0]) > 2 else 3 * SHORTEN)]
+            steps += [lattice(run[1])[0] + again * (i > 0) for i in range(len(run[0]))]
+        costs = np.full(len(steps) + 1, np.inf)
+        costs[0] = 0.0
+        last: list[tuple[int, str]] = [(0, "")] * len(costs)
+        for first in range(0, len(steps), STARTS):
+            words = []
+            for start in range(first, min(first + STARTS, len(steps))):
+                best = {0: (0.0, 0.0, "")}
+                for stop in range(start, min(start + LONGEST, len(steps))):
+                    best = self.extended(best, steps[stop])
+                    words += [
+                        (start, stop + 1, text, read,
+                         cost - read + float(self.costs[state, 0]) + NEW_WORD + NEW_LETTER * len(text))
+                        for state, (cost, read, text) in best.items() if text
+                    ]
+            hashes, bounds = word_hashes(pa.array([text for _, _, text, _, _ in words]))
+            usual = np.max([t[s] for t, s in zip(self.words, word_slots(hashes[bounds[:-1]]))], axis=0).tolist()
+            for (start, stop, text, read, new), known in zip(words, usual):
+                total = costs[start] + read + min(new, known)
+                if total < costs[stop]:
+                    costs[stop], last[stop] = total, (start, text)
+        found, at = [], len(steps)
+        while at:
+            at, text = last[at]
+            found.append(text)
+        return " ".join(reversed(found))
 
     def found(self, text: str) -> set[str]:
         """What ``select`` takes from all plain words of a whole text."""
