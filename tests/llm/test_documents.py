@@ -79,10 +79,11 @@ def test_changed_numbers_and_names_are_still_found(spark):
     items = spark.createDataFrame([(1, question), (2, None), (3, "too short")], "item_id long, text string")
     changed = question.replace("Anna", "Boris").replace("12", "40").replace("3 dollars", "7 euros")
     torn = question.replace("sells 12", "sells 40")
-    rows = [question, "Before it. " + changed + " And after.", torn, " ".join(CLEAN * 3), *ODD]
+    mixed = changed.replace("gives Boris back 40", "gives Carol back 50")  # other values that don't fit together
+    rows = [question, "Before it. " + changed + " And after.", torn, mixed, " ".join(CLEAN * 3), *ODD]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     found = {(r.doc_id, r.item_id): r.altered for r in decontaminate.contaminated(docs, items).collect()}
-    assert found == {(0, 1): False, (1, 1): True}
+    assert found == {(0, 1): False, (1, 1): True, (2, 1): False}
     assert decontaminate.contaminated(docs, items.limit(0)).collect() == []
     assert decontaminate.contaminated(docs.limit(0), items).collect() == []
 

@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 Numbers, capitalised names and units after a number become typed placeholders.
-Windows over what remains, the template, are joined by their hash.  A match
-counts only if the placeholders are filled consistently: wherever a question
-repeats a value, the document must repeat its own value too.
+Windows over what remains, the template, are joined by their hash.  A window
+with the question's own values always counts, one with other values only if
+they are consistent: wherever the question repeats a value, the document must
+repeat its own value too.
 """
 
 from __future__ import annotations
@@ -140,8 +141,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.4
     """``(doc_id, item_id, windows, share, altered)`` for every document that holds a benchmark item.
 
     ``windows`` of the item's windows, the given ``share`` of them, occur in the
-    document with consistent placeholders; ``altered`` says that some value in
-    them differs from the item's.  Both least values must be reached, the second
+    document with the item's values or consistent other ones; ``altered`` says
+    that some value in them differs from the item's.  Both least values must be reached, the second
     as far as the item has so many.  Null and short texts (fewer than ``WINDOW``
     template words) hold nothing and are held nowhere.
     """
@@ -162,9 +163,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.4
         .groupBy(*copy, F.col("pair.item_slots").alias("asked"))
         .agg(F.min("pair.slots").alias("low"), F.max("pair.slots").alias("high"))
     )
-    clashing = values.where("low != high").select(*copy).distinct()
+    clashing = values.where("low != high").groupBy(*copy).agg(F.collect_set("asked").alias("clashing"))
+    consistent = F.col("clashing").isNull() | ~F.arrays_overlap("item_slots", "clashing")
     return (
-        matches.join(clashing, copy, "left_anti")
+        matches.join(clashing, copy, "left")
+        .where((F.col("slots") == F.col("item_slots")) | consistent)
         .groupBy("doc_id", "item_id", "item_place")
         .agg(F.min(F.col("slots") != F.col("item_slots")).alias("altered"))
         .groupBy("doc_id", "item_id")
