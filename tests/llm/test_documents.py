@@ -88,6 +88,23 @@ def test_changed_numbers_and_names_are_still_found(spark):
     assert decontaminate.contaminated(docs.limit(0), items).collect() == []
 
 
+def test_verbatim_items_and_passages_are_found(spark):
+    rng = random.Random(4)
+    long = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(500))
+    items = ["What is 12 + 7?", "小明有十二个苹果，吃了三个，还剩几个？", long, "Why so?", "Ann 3 Bob 4 Cid 5 Dan 6"]
+    docs = {
+        "He asked: what is 12 + 7? Nobody knew.": {0}, "What is 13 + 7?": set(), "题目：小明有十二个苹果，吃了三个，还剩几个？答案": {1},
+        "今天天气很好，我们去公园吧": set(), "Now " + " ".join(long.split()[100:290]): {2}, " ".join(long.split()[:9]): set(),
+        "She left.\nWhy so?\nNobody knew.": {3}, "Nobody knew why so many left": set(), "see Ann 3 Bob 4 Cid 5 Dan 6 there": {4},
+    }
+    found = decontaminate.contaminated(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, k) for i, held in enumerate(docs.values()) for k in held}
+    assert len(found) == 5 and all(0 < r.share <= 1 and not r.altered for r in found)
+
+
 def test_neighbours_and_likeness(spark):
     rng = random.Random(9)
     rows = [(i, " ".join("".join(rng.choices("abcdef", k=4)) for _ in range(200))) for i in range(0, 90, 3)]
