@@ -18,6 +18,15 @@ def test_main_text(spark):
     assert (found[2], found[3], found[4], found[5]) == ("", "", "Only\ntext", "plain <words>")
 
 
+def test_short_paragraphs_between_long_ones_stay_without_an_article():
+    long, short = "A long paragraph of the main text. " * 17, "A short paragraph of the text."
+    texts = [long.strip()] * 3 + [short] * 6 + [long.strip()] * 3
+    menu = "<div>" + "<a href=/>Some other page</a> " * 2 + "</div>"
+    divs = [f"<div>{text}</div>" for text in texts]
+    page = "<html><body>" + "".join(divs[:6]) + menu + "".join(divs[6:]) + menu * 4 + "</body></html>"
+    assert html_text.main_text(page).split("\n") == texts
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"), ("b.org", "/", "block")],

@@ -3,6 +3,7 @@
 The standard library's parser streams a page's events.  Text between block
 tags forms lines.  Each line's text-to-tag ratio is smoothed with a Gaussian,
 and page regions that hold a line above the spread of these ratios are content.
+So is what lies between such regions, short lines included, unless it is links.
 Regions that the markup names as menus, notices and the like never compete.
 """
 
@@ -38,22 +39,24 @@ SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Page(HTMLParser):
-    """Collects lines as (region, text, number of tags)."""
+    """Collects lines as (region, text, number of tags, characters in links)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str, int]] = []
+        self.lines: list[tuple[int, str, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # tag, is it beside the main text, region
         self.articles: set[int] = set()
         self.regions = 0
         self.text: list[str] = []
         self.tags = 0
+        self.links = 0  # open ones
+        self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((self.open[-1][2] if self.open else 0, text, self.tags))
-        self.text, self.tags = [], 0
+            self.lines.append((self.open[-1][2] if self.open else 0, text, self.tags, self.linked))
+        self.text, self.tags, self.linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -74,6 +77,7 @@ class _Page(HTMLParser):
             if tag in ("article", "main"):
                 self.articles.add(region)
         self.open.append((tag, beside, region))
+        self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -81,12 +85,15 @@ class _Page(HTMLParser):
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                self.links -= sum(name == "a" for name, _, _ in self.open[i:])
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
+            if self.links:
+                self.linked += len("".join(data.split()))
 
 
 def main_text(html: str) -> str:
@@ -98,12 +105,16 @@ def main_text(html: str) -> str:
     lines = [x for x in page.lines if x[0] in page.articles] or page.lines
     if not lines:
         return ""
-    ratios = np.array([len(text) / (1 + tags) for _, text, tags in lines])
+    ratios = np.array([len(text) / (1 + tags) for _, text, tags, _ in lines])
     padded = np.pad(ratios, 2, mode="edge")
     smooth = np.convolve(padded, SMOOTHING / SMOOTHING.sum(), mode="valid")
     limit = min(smooth.std(), smooth.max())
-    content = {region for (region, _, _), ratio in zip(lines, smooth) if ratio >= limit}
-    return "\n".join(text for region, text, _ in lines if region in content)
+    content = {line[0] for line, ratio in zip(lines, smooth) if ratio >= limit}
+    within = [i for i, line in enumerate(lines) if line[0] in content]
+    return "\n".join(
+        text for i, (region, text, _, linked) in enumerate(lines)
+        if region in content or within[0] < i < within[-1] and 2 * linked < len(text)
+    )
 
 
 def extract(pages: DataFrame, column: str = "html") -> DataFrame:
