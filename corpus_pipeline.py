@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.common import fresh_dir, read_table
+from vitrine.common import cut_lineage, fresh_dir, read_table
 from vitrine.llm import bpe, decontaminate, language, ngram_join, toxicity
 from vitrine.llm.queries import TOXIC_SCORE, held_out
 
@@ -37,11 +37,27 @@ def drop_undetermined_language(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest identifier of each group that shares 80 % of five-word shingles."""
-    groups = ngram_join.near_duplicates(docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *docs.columns
+    """Keep one row of each group that shares 80 % of five-word shingles, the one with the smallest identifier.
+
+    Identifiers may be null or repeated, so rows are told apart by a key that is
+    written with them.
+    """
+    folder = fresh_dir(spark, "numbered-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = ngram_join.near_duplicates(
+        rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, percent=80
     )
+    others = groups.where("component_id != doc_id").select(F.col("doc_id").alias("__row"), "component_id")
+    roots = others.select(F.col("component_id").alias("__row"), "component_id").distinct()
+    members = cut_lineage(others.unionByName(roots))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "__row")
+    kept = (
+        rows.select("__row", order.alias("order")).join(members, "__row")
+        .groupBy("component_id").agg(F.min("order").alias("first")).select("first.__row")
+    )
+    dropped = members.select("__row").join(kept, "__row", "left_anti")
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
