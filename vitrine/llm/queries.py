@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.common import read_table
+from vitrine.common import cut_lineage, read_table
 from vitrine.llm import bpe, decontaminate, fingerprints, html_text, language, toxicity, training_order, url_rules
 from vitrine.llm.ngram_join import near_duplicates
+from vitrine.llm.part_codes import encode_vectors
+from vitrine.llm.shards import split_by_bytes
 
 
 #: Documents with this score or more count as toxic.
@@ -111,3 +113,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share at least 85 % of their four-word shingles, directly or through others."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=4, percent=85)
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Compress every embedding to eight bytes and add up the errors of each label."""
+    coded, books = encode_vectors(read_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    coded = cut_lineage(coded)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+#: Shards of the document table.
+SHARDS = 40
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Cut the documents into ``SHARDS`` shards of nearly equal size in bytes."""
+    return split_by_bytes(read_table(spark, root, "documents"), SHARDS).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
