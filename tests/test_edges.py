@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tests import oracles
 from vitrine.functions import columns as C
-from vitrine.operators import campaigns, governance, ordering, posts, transactions, weblogs
-from vitrine.sources import access_log, social_json, sql_dump
+from vitrine.operators import campaigns, governance, ordering, posts, quality, transactions, weblogs
+from vitrine.sources import access_log, clicks, social_json, sql_dump
 from vitrine.streaming import clicks as stream
 
 
@@ -80,6 +82,36 @@ def test_dump_statement_spanning_many_blocks(spark, monkeypatch):
     assert sorted(r.transaction_id for r in tx.collect()) == list(range(1, 21))
 
 
+def test_only_one_whole_json_object_is_decoded(spark):
+    # Made-up messages; all but the first two are no JSON object.
+    texts = [
+        '{"click_id":"a","cost_per_click":0.5,"more":[1]}', ' {"click_id":null}\n', '{"click_id":"a"} junk', '{"click_id":"a"}{"click_id":"b"}',
+        '{"click_id":"a"},{"click_id":"b"}', '{"click_id":"a"},"x":{"click_id":"b"}', "{'click_id':'a'}", '{"click_id":"a"', '{"click_id":"a"}}',
+        '{"click_id":"a"}]', '[{"click_id":"a"}]', '"text"', "5", "null", "", None, '{"click_id":"a", \'ad_id\':"b"}',
+    ]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "offset int, value string")
+    found = {r.offset: r for r in clicks.decode_messages(rows, ["offset"]).collect()}
+    assert len(found) == len(texts) and found[0].click_id == "a" and found[0].cost_per_click == "0.5"
+    assert all(v is None for i, r in found.items() if i for v in r[1:])
+
+
+def test_post_files_are_one_json_document(spark):
+    # Made-up files; only the first is valid.
+    post = '{"posts":[{"post_id":"1","likes":"x","tags":["a","A"]}]}'
+    bodies = [post, post + " {}", post.replace('"', "'"), '{"posts":{"post_id":"1"}}', '{"posts":null}', post[:-1], "[" + post + "]"]
+    files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "file_name string, body string")
+    rows, rejects = social_json.parse_post_files(files)
+    assert [(r.file_name, r.post_id, r.likes, r.tags) for r in rows.collect()] == [("0", "1", None, ["a", "A"])]
+    assert sorted(r.file_name for r in rejects.collect()) == list("123456")
+
+
+def test_addresses_with_any_white_space_are_invalid(spark):
+    good = ["a@b.c", "é.x@shop.example"]
+    bad = ["a@b.c\n", "a\u00a0b@c.d", "a@b.c\u2003", "a b@c.d", "a@b", "@b.c", "a@@b.c"]
+    rows = spark.createDataFrame([(x,) for x in good + bad], "email string")
+    assert [r.email for r in rows.where(F.col("email").rlike(quality.EMAIL_FORMAT)).collect()] == good
+
+
 def test_log_grammar_rejects_and_offsets(spark):
     good = '10.0.0.1 - - [01/Jan/2024:08:00:00 +0200] "GET /a HTTP/1.1" 200 12 "-" "Agent Mobile" tail'
     # Made-up malformed lines, one per rule.

@@ -104,8 +104,8 @@ def duplicates(df: DataFrame, key: str = "transaction_id") -> DataFrame:
 
 
 # A usable e-mail: one '@', text before it, a dot inside the text after it,
-# and no white space anywhere.
-EMAIL_FORMAT = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# and no white space of any kind anywhere.
+EMAIL_FORMAT = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def placeholder_date(column: str = "transaction_date") -> Column:

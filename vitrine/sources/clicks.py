@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import cost_band, iso_instant_or_date, money
+from vitrine.functions.json import whole_json
 
 CLICK_FIELDS = ["click_id", "ad_id", "user_id", "timestamp", "page_url", "campaign_id", "cost_per_click"]
-CLICK_SCHEMA = ", ".join(f"{c} string" for c in CLICK_FIELDS)
+CLICK_SCHEMA = ", ".join(f"{c}: string" for c in CLICK_FIELDS)
 
 
 def decode_click_json(text: Column) -> Column:
-    """JSON text to a struct of the seven click fields (null fields when not an object)."""
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, CLICK_SCHEMA))
+    """JSON text to a struct of the seven click fields (null unless all of it is one object)."""
+    return whole_json(text, CLICK_SCHEMA)
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

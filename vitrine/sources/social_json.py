@@ -9,9 +9,11 @@ partial results), element by element, so one bad field nulls only that field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.json import whole_json
+
 POST_FIELDS = (
     "post_id string, user_id string, content string, timestamp string, "
     "likes int, tags array<string>, platform string"
@@ -19,22 +21,9 @@ POST_FIELDS = (
 POST_COLUMNS = ["post_id", "user_id", "content", "timestamp", "likes", "tags", "platform"]
 
 
-def is_json_object(text: Column) -> Column:
-    """Is the whole text one JSON object?  Spark's parsers stop after the first value.
-
-    The text must therefore fit as the only element of an array and as the only
-    field of an object: whatever follows the first value breaks one of the two.
-    """
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"file":'), text, F.lit("}")))) == 1
-    starts = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.coalesce(starts & in_array & in_object, F.lit(False))
-
-
 def classify_post_files(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Input rows plus ``doc`` (the parsed document) and ``file_reason``."""
-    body = F.col(body_col)
-    elements = F.when(is_json_object(body), F.from_json(body, "posts array<string>"))
+    elements = whole_json(F.col(body_col), "posts: array<string>")
     posts = F.transform("doc.posts", lambda e: F.from_json(F.when(e.startswith("{"), e), POST_FIELDS))
     reason = F.when(F.col("doc").isNull(), F.lit("not_a_json_object")).when(
         F.col("doc.posts").isNull(), F.lit("no_posts_array")
