@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,6 +69,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def lake_dir(spark: SparkSession, inputs: str, zone: str) -> str:
+    """The fixed folder of one zone's tables that are made from the tables under ``inputs``."""
+    base = shared_dir(spark).removeprefix("file:")
+    name = hashlib.sha256(os.path.normpath(inputs).encode()).hexdigest()[:12]
+    return os.path.join(base, "lake", name, zone)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder.
 

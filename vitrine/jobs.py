@@ -5,8 +5,8 @@ tables (``dump_lines``, ``access_lines``, ``post_files``,
 ``ad_click_messages``, ``purchases``, ``shoppers``, ``products``,
 ``access_audit``, ``group_members``, ``zone_grants``, ``incidents``,
 ``privacy_requests``) and returns its result as a DataFrame.  Jobs that land
-a table write it under a fresh folder inside the session's shared
-checkpoint folder and return what was written.
+a table replace it inside the session's shared checkpoint folder, under a path
+that depends on the input folder only, and return what was written.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import sinks
-from vitrine.common import fresh_dir, read_table
+from vitrine.common import fresh_dir, lake_dir, read_table
 from vitrine.operators import campaigns, governance, posts, quality, sentiment_model, transactions, weblogs
 from vitrine.plans import refresh, report
 from vitrine.streaming import clicks as stream_clicks
@@ -34,7 +34,7 @@ def _land_raw(spark: SparkSession, root: str, feed: str) -> DataFrame:
         read_table(spark, root, "access_lines"),
         read_table(spark, root, "post_files"),
     )
-    path = os.path.join(fresh_dir(spark, "raw"), feed)
+    path = os.path.join(lake_dir(spark, root, "raw"), feed)
     refresh.land_feed(classified, reason, table, quarantine, path)
     return sinks.read_landed(spark, path, sinks.ACCEPTED, table)
 
@@ -116,7 +116,7 @@ def _purchases(spark: SparkSession, root: str) -> DataFrame:
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transactions with the flag at 100 and amount band, written as the silver table."""
     enriched = transactions.silver_transactions(_purchases(spark, root))
-    return sinks.land(enriched, fresh_dir(spark, "silver-transactions"))
+    return sinks.land(enriched, os.path.join(lake_dir(spark, root, "silver"), "transactions"))
 
 
 def filter_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +208,7 @@ def log_request_flags(spark: SparkSession, root: str) -> DataFrame:
 def log_hour_of_day_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The silver web-log table, written and read back."""
     metrics = weblogs.hour_of_day_metrics(weblogs.request_flags(web_logs(spark, root)))
-    return sinks.land(metrics, fresh_dir(spark, "silver-web-logs"))
+    return sinks.land(metrics, os.path.join(lake_dir(spark, root, "silver"), "web_logs"))
 
 
 def mobile_traffic_share(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +253,7 @@ def weblog_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts with character length and tag count, written as the silver table."""
-    return sinks.land(posts.silver_posts(social_posts(spark, root)), fresh_dir(spark, "silver-posts"))
+    return sinks.land(posts.silver_posts(social_posts(spark, root)), os.path.join(lake_dir(spark, root, "silver"), "posts"))
 
 
 def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -417,7 +417,7 @@ def transaction_quality_report(spark: SparkSession, root: str) -> DataFrame:
         *_quality_inputs(spark, root),
         decode_click_messages(spark, root),
         QUALITY_AS_OF,
-        fresh_dir(spark, "quality-report"),
+        lake_dir(spark, root, "quality"),
     )
 
 
@@ -460,16 +460,16 @@ def open_incidents(spark: SparkSession, root: str) -> DataFrame:
 def apply_retention(spark: SparkSession, root: str) -> DataFrame:
     """Access-log rows flagged as kept or expired; kept rows are written as a new version."""
     flagged = governance.apply_retention(read_table(spark, root, "access_audit"), "accessed_at", "access_logs", GOVERNANCE_AS_OF)
-    sinks.overwrite(flagged.filter(~F.col("expired")).drop("expired"), fresh_dir(spark, "access-audit-kept"))
+    sinks.overwrite(flagged.filter(~F.col("expired")).drop("expired"), os.path.join(lake_dir(spark, root, "governed"), "access_audit"))
     return flagged
 
 
 def erase_subjects(spark: SparkSession, root: str) -> DataFrame:
-    """Transactions left after erasure; both cleaned tables are written to new paths."""
+    """Transactions left after erasure; both cleaned tables are written beside their sources."""
     kept_customers, kept_transactions = governance.erase_subjects(
         read_table(spark, root, "privacy_requests"), read_table(spark, root, "shoppers"), _purchases(spark, root)
     )
-    out = fresh_dir(spark, "erasure")
+    out = lake_dir(spark, root, "governed")
     sinks.overwrite(kept_customers, os.path.join(out, "shoppers"))
     return sinks.land(kept_transactions, os.path.join(out, "purchases"))
 
@@ -506,20 +506,20 @@ def encrypt_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Land the dump, post and log feeds in a fresh raw zone; rows written and rejected per feed."""
+    """Land the dump, post and log feeds in the raw zone; rows written and rejected per feed."""
     return refresh.raw_ingest_batch(
         spark,
         read_table(spark, root, "dump_lines"),
         read_table(spark, root, "access_lines"),
         read_table(spark, root, "post_files"),
-        fresh_dir(spark, "raw"),
+        lake_dir(spark, root, "raw"),
     )
 
 
 def silver_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the silver transactions, web-log and posts tables; rows written per table."""
     return refresh.silver_batch_refresh(
-        spark, _purchases(spark, root), web_logs(spark, root), social_posts(spark, root), fresh_dir(spark, "silver")
+        spark, _purchases(spark, root), web_logs(spark, root), social_posts(spark, root), lake_dir(spark, root, "silver")
     )
 
 
@@ -531,7 +531,7 @@ def bronze_refresh(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "access_lines"),
         read_table(spark, root, "post_files"),
         read_table(spark, root, "ad_click_messages"),
-        fresh_dir(spark, "bronze"),
+        lake_dir(spark, root, "bronze"),
     )
 
 
@@ -543,13 +543,13 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
         web_logs(spark, root),
         social_posts(spark, root),
         read_table(spark, root, "ad_click_messages"),
-        fresh_dir(spark, "gold"),
+        lake_dir(spark, root, "gold"),
     )
 
 
 def partitioned_purchase_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write transactions partitioned by UTC day with the raw zone's codec; rows per partition."""
-    path = fresh_dir(spark, "raw-purchases-by-day")
+    path = os.path.join(lake_dir(spark, root, "raw"), "purchases_by_day")
     daily = _purchases(spark, root).withColumn("txn_day", F.to_date("transaction_date"))
     sinks.write_partitioned(daily, path, ["txn_day"], zone="raw")
     written = spark.read.schema(daily.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Zone refresh jobs: raw landing, silver, bronze and gold.
 
-Each job reads its inputs once per table, writes every output table with
-overwrite (so reruns add nothing), and reports row counts gathered with
+Each job reads its inputs once per table, replaces every output table in one
+step (so reruns add nothing), and reports row counts gathered with
 ``Observation`` metrics during the write instead of a second pass.
 """
 
@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine import sinks
+from vitrine import sinks, versions
 from vitrine.common import cut_lineage
 from vitrine.operators.dedup import keep_greatest
 from vitrine.operators import campaigns, posts, transactions, weblogs
@@ -76,9 +76,9 @@ def raw_ingest_batch(
 ) -> DataFrame:
     """Land transactions, posts and web logs in raw, in that order; rejects go to quarantine.
 
-    Each feed is parsed once: its accepted rows land in
-    ``<raw_root>/<feed>/outcome=accepted`` and its rejects, with a reason, in
-    ``<raw_root>/<feed>/outcome=rejected``.  A failure in one feed stops the
+    Each feed is parsed once: its accepted rows and its rejects, with a reason,
+    land side by side in the table ``<raw_root>/<feed>`` (see
+    ``sinks.read_landed``).  A failure in one feed stops the
     job before the later feeds.  Returns ``dataset, rows_written,
     rows_rejected`` per feed.
     """
@@ -263,11 +263,11 @@ def gold_refresh(
     # a second time.
     first = {name: df for name, df in tables.items() if name != "serving_web_logs"}
     counts = run_side_by_side({name: (lambda name=name, df=df: write(name, df)) for name, df in first.items()})
-    copy = spark.read.schema(hourly.schema).parquet(os.path.join(gold_root, "gold_web_logs")).select(*weblogs.HOURLY_COLUMNS)
+    written = versions.read_current(spark, os.path.join(gold_root, "gold_web_logs"), hourly.schema)
+    copy = written.select(*weblogs.HOURLY_COLUMNS)
     counts["serving_web_logs"] = write("serving_web_logs", copy)
     report = []
     for name in GOLD_TABLES:
         report.append((name, counts[name]))
-        schema = tables[name].schema
-        spark.read.schema(schema).parquet(os.path.join(gold_root, name)).createOrReplaceTempView(name)
+        versions.read_current(spark, os.path.join(gold_root, name), tables[name].schema).createOrReplaceTempView(name)
     return _report(spark, report, "table_name string, rows_written bigint")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine import sinks
+from vitrine import sinks, versions
 from vitrine.operators import quality
 from vitrine.plans.refresh import run_side_by_side
 
@@ -71,4 +71,4 @@ def transaction_quality_report(
     run_side_by_side(
         {name: (lambda name=name, df=df: sinks.overwrite(df, os.path.join(dated, name))) for name, df in tables.items()}
     )
-    return transactions.sparkSession.read.parquet(os.path.join(dated, "items"))
+    return versions.read_current(transactions.sparkSession, os.path.join(dated, "items"))

@@ -8,20 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine import versions
+
 # Parquet codec per zone: fast codecs where data is rewritten often,
 # denser ones where it is kept long.
 ZONE_CODECS = {"raw": "snappy", "bronze": "snappy", "silver": "snappy", "gold": "zstd", "archive": "zstd"}
 
 
 def overwrite(df: DataFrame, path: str, codec: str = "snappy") -> None:
-    """Replace the table at ``path``, so a rerun never adds rows."""
-    df.write.mode("overwrite").option("compression", codec).parquet(path)
+    """Replace the table at ``path`` in one step, so a rerun never adds rows."""
+    versions.replace(
+        df.sparkSession, path, lambda folder: df.write.mode("overwrite").option("compression", codec).parquet(folder)
+    )
 
 
 def land(df: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
     """Replace the table at ``path`` and return it as read back."""
     overwrite(df, path, codec)
-    return df.sparkSession.read.parquet(path)
+    return versions.read_current(df.sparkSession, path)
 
 
 def write_partitioned(
@@ -35,8 +39,9 @@ def write_partitioned(
     """Write ``df`` partitioned by ``by`` with the zone's codec.
 
     With ``only_present`` (the default) only the partitions the data holds
-    are replaced and others are kept, for incremental loads; without it the
-    whole table is replaced, for full rebuilds.  Rows are rebalanced by the
+    are replaced and others are kept, for incremental loads; the partitions lie
+    in ``path`` itself.  Without it the whole table is replaced in one step
+    (see ``vitrine.versions``), for full rebuilds.  Rows are rebalanced by the
     partition columns first, so each task writes few files while several share
     a large partition, and optionally sorted within files for tighter
     row-group statistics.
@@ -44,15 +49,19 @@ def write_partitioned(
     out = df.hint("rebalance", *map(F.col, by))
     if sort_by:
         out = out.sortWithinPartitions(*by, *sort_by)
-    (
+    writer = (
         out.write.mode("overwrite")
         # Set per write, not on the session, so concurrent writes cannot
         # change each other's mode.
         .option("partitionOverwriteMode", "dynamic" if only_present else "static")
         .option("compression", ZONE_CODECS.get(zone, "snappy"))
         .partitionBy(*by)
-        .parquet(path)
     )
+    if only_present:
+        writer.parquet(path)
+    else:
+        versions.replace(df.sparkSession, path, writer.parquet)
+
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -68,9 +77,9 @@ def land_classified(
 ) -> tuple[int, int]:
     """Write accepted rows and rejects of one parse in a single pass.
 
-    Rows land under ``<path>/outcome=accepted`` (the table's columns) and
-    ``<path>/outcome=rejected`` (the quarantine's columns, with the reason),
-    so the feed is parsed once instead of once per output.  Every task writes
+    The new version of the table holds ``outcome=accepted`` (the table's columns)
+    and ``outcome=rejected`` (the quarantine's columns, with the reason), so
+    the feed is parsed once instead of once per output and both change together.  Every task writes
     its own rows.  A side without rows gets one empty file, which keeps its
     columns readable.  Returns the
     numbers of accepted and rejected rows, counted during the write.
@@ -93,14 +102,18 @@ def land_classified(
     out = classified.select(*cols, outcome).observe(
         seen, F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")
     )
-    out.write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(path)
-    got = seen.get
-    counts = {side: int(got.get(side) or 0) for side in (ACCEPTED, REJECTED)}
-    for side, count in counts.items():
-        if not count:
-            empty = df_without_rows(out.drop("outcome"))
-            empty.write.mode("overwrite").parquet(os.path.join(path, f"outcome={side}"))
-    return counts[ACCEPTED], counts[REJECTED]
+
+    def write(folder: str) -> tuple[int, int]:
+        out.write.mode("overwrite").option("compression", codec).partitionBy("outcome").parquet(folder)
+        got = seen.get
+        counts = {side: int(got.get(side) or 0) for side in (ACCEPTED, REJECTED)}
+        for side, count in counts.items():
+            if not count:
+                empty = df_without_rows(out.drop("outcome"))
+                empty.write.mode("overwrite").parquet(os.path.join(folder, f"outcome={side}"))
+        return counts[ACCEPTED], counts[REJECTED]
+
+    return versions.replace(classified.sparkSession, path, write)
 
 
 def df_without_rows(df: DataFrame) -> DataFrame:
@@ -110,4 +123,4 @@ def df_without_rows(df: DataFrame) -> DataFrame:
 
 def read_landed(spark: SparkSession, path: str, outcome: str, columns: Sequence[str]) -> DataFrame:
     """One side of a table written by ``land_classified``."""
-    return spark.read.parquet(os.path.join(path, f"outcome={outcome}")).select(*columns)
+    return spark.read.parquet(os.path.join(versions.current(spark, path), f"outcome={outcome}")).select(*columns)
