@@ -67,6 +67,27 @@ ACCEPTED = "accepted"
 REJECTED = "rejected"
 
 
+def split_outcomes(
+    classified: DataFrame, reason_col: str, accepted_cols: Sequence[str], rejected_cols: Sequence[str]
+) -> DataFrame:
+    """Accepted rows and rejects side by side, told apart by ``outcome``; columns of the other side are null."""
+    ok = F.col(reason_col).isNull()
+    names = list(dict.fromkeys([*accepted_cols, *rejected_cols]))
+    cols = []
+    for c in names:
+        src = F.col(reason_col) if c == "reason" and "reason" not in classified.columns else F.col(c)
+        keep_on_accept = c in accepted_cols
+        keep_on_reject = c in rejected_cols
+        if keep_on_accept and keep_on_reject:
+            cols.append(src.alias(c))
+        elif keep_on_accept:
+            cols.append(F.when(ok, src).alias(c))
+        else:
+            cols.append(F.when(~ok, src).alias(c))
+    outcome = F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome")
+    return classified.select(*cols, outcome)
+
+
 def land_classified(
     classified: DataFrame,
     path: str,
@@ -84,22 +105,9 @@ def land_classified(
     columns readable.  Returns the
     numbers of accepted and rejected rows, counted during the write.
     """
-    ok = F.col(reason_col).isNull()
-    names = list(dict.fromkeys([*accepted_cols, *rejected_cols]))
-    cols = []
-    for c in names:
-        src = F.col(reason_col) if c == "reason" and "reason" not in classified.columns else F.col(c)
-        keep_on_accept = c in accepted_cols
-        keep_on_reject = c in rejected_cols
-        if keep_on_accept and keep_on_reject:
-            cols.append(src.alias(c))
-        elif keep_on_accept:
-            cols.append(F.when(ok, src).alias(c))
-        else:
-            cols.append(F.when(~ok, src).alias(c))
-    outcome = F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome")
+    ok = F.col("outcome") == ACCEPTED
     seen = Observation()
-    out = classified.select(*cols, outcome).observe(
+    out = split_outcomes(classified, reason_col, accepted_cols, rejected_cols).observe(
         seen, F.count_if(ok).alias("accepted"), F.count_if(~ok).alias("rejected")
     )
 

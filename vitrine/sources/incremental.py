@@ -1,96 +1,71 @@
-"""Incremental loading of log lines and post files by arrival time.
-
-Each run takes everything received after the last committed run, up to a
-bound fixed when the run starts, parses it, and writes accepted rows and
-rejects into a folder named after the run's lower bound.  The run is
-committed by appending its bounds to a small state table only after every
-write succeeded.  A run that stops midway is simply run again: it has the
-same lower bound, so it overwrites its own partial folder and nothing is
-processed twice or skipped.
+"""Load log lines and post files as their files arrive, each exactly once.
+
+A feed's folder is read as a file stream.  Its checkpoint names the files that
+earlier runs took, so a run loads whatever has been added since, whenever its
+rows say that they were received.  Every run parses the new rows once and
+appends accepted rows and rejects to one table.  The sink keeps a list of the
+files that belong to completed steps: readers see these only, and a run that
+stops midway is finished by the next one without a gap or a repeat.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import sinks
 from vitrine.sources import access_log, social_json
 
-STATE = "_committed_runs"
-
-
-def last_committed(spark: SparkSession, out_dir: str):
-    """Upper bound of the last committed run, or None before the first run."""
-    try:
-        state = spark.read.parquet(os.path.join(out_dir, STATE))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return state.agg(F.max("upper")).first()[0]
-
-
-def _window(df: DataFrame, lower, upper) -> DataFrame:
-    cond = F.col("received_at") <= F.lit(upper)
-    if lower is not None:
-        cond = cond & (F.col("received_at") > F.lit(lower))
-    return df.filter(cond)
-
-
-def _run_of(lower: Column) -> Column:
-    """A run's name: its lower bound in microseconds since 1970, the same in every time zone."""
-    return F.coalesce(F.concat(F.lit("from-"), F.unix_micros(lower).cast("string")), F.lit("start"))
-
-
-def write_increment(
-    spark: SparkSession, access_lines: DataFrame, post_files: DataFrame, out_dir: str, lower, upper
-) -> dict:
-    """Parse and write the rows received in ``(lower, upper]``; returns row counts."""
-    run = "run=" + spark.range(1).select(_run_of(F.lit(lower).cast("timestamp"))).first()[0]
-    logs, bad_lines = access_log.parse_access_log(_window(access_lines, lower, upper))
-    posts, bad_posts = social_json.parse_post_files(_window(post_files, lower, upper))
-    counts = {}
-    for name, df in (("web_logs", logs), ("posts", posts), ("quarantine_web_logs", bad_lines), ("quarantine_posts", bad_posts)):
-        sinks.overwrite(df, os.path.join(out_dir, name, run))
-        counts[name] = spark.read.parquet(os.path.join(out_dir, name, run)).count()
-    return counts
-
-
-def commit_increment(spark: SparkSession, out_dir: str, lower, upper) -> None:
-    """Record the run as done; later runs start after ``upper``."""
-    state = spark.createDataFrame([(lower, upper)], "lower timestamp, upper timestamp")
-    state.write.mode("append").parquet(os.path.join(out_dir, STATE))
-
-
-def run_increment(spark: SparkSession, access_lines: DataFrame, post_files: DataFrame, out_dir: str, upto=None) -> dict:
-    """Load what arrived since the last committed run, up to ``upto`` (default: all so far)."""
-    lower = last_committed(spark, out_dir)
-    if upto is None:
-        upto = (
-            access_lines.select(F.max("received_at").alias("m"))
-            .unionByName(post_files.select(F.max("received_at").alias("m")))
-            .agg(F.max("m"))
-            .first()[0]
-        )
-    if upto is None or (lower is not None and upto <= lower):
-        return {}
-    counts = write_increment(spark, access_lines, post_files, out_dir, lower, upto)
-    commit_increment(spark, out_dir, lower, upto)
-    return counts
+LINES = "source string, received_at timestamp, line string"
+FILES = "file_name string, received_at timestamp, body string"
+LOG_REJECTS = ["source", "received_at", "line", "reason"]
+POST_REJECTS = ["file_name", "post_id", "reason"]
+
+
+def _load(
+    spark: SparkSession, arrivals: str, schema: str, classify: Callable[[DataFrame], DataFrame],
+    table: Sequence[str], quarantine: Sequence[str], out_dir: str, name: str,
+) -> int:
+    """Append what has arrived in ``arrivals`` since the last run; returns the rows read."""
+    rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(arrivals)
+    query = (
+        sinks.split_outcomes(classify(rows), "reason", table, quarantine)
+        .writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+        .option("path", os.path.join(out_dir, name))
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return sum(step["numInputRows"] for step in query.recentProgress)
+
+
+def load_new_lines(spark: SparkSession, arrivals: str, out_dir: str) -> int:
+    """Parse the log lines in new Parquet files under ``arrivals`` into the table ``web_logs``."""
+    classify = lambda rows: access_log.classify_log_lines(rows).withColumnRenamed("reject_reason", "reason")
+    return _load(spark, arrivals, LINES, classify, access_log.LOG_COLUMNS, LOG_REJECTS, out_dir, "web_logs")
+
+
+def load_new_posts(spark: SparkSession, arrivals: str, out_dir: str) -> int:
+    """Parse the post files in new Parquet files under ``arrivals`` into the table ``posts``."""
+    table = ["file_name", *social_json.POST_COLUMNS]
+    return _load(spark, arrivals, FILES, social_json.classify_posts, table, POST_REJECTS, out_dir, "posts")
+
+
+COLUMNS = {"web_logs": access_log.LOG_COLUMNS, "posts": ["file_name", *social_json.POST_COLUMNS]}
+REJECT_COLUMNS = {"web_logs": LOG_REJECTS, "posts": POST_REJECTS}
 
 
 def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The rows of every committed run of one output table.
-
-    A run that stopped before committing leaves a folder that its rerun
-    overwrites; until then it is hidden by the semi-join on committed runs.
-    """
-    state = spark.read.parquet(os.path.join(out_dir, STATE))
-    committed = state.select(_run_of(F.col("lower")).alias("run")).distinct()
-    table = spark.read.option("basePath", os.path.join(out_dir, name)).parquet(os.path.join(out_dir, name))
-    table = table.withColumn("run", F.col("run").cast("string"))
-    return table.join(committed, "run", "left_semi").drop("run")
+    """All accepted rows of ``web_logs`` or ``posts`` so far."""
+    rows = spark.read.parquet(os.path.join(out_dir, name))
+    return rows.where(F.col("outcome") == sinks.ACCEPTED).select(*COLUMNS[name])
+
+
+def rejected_rows(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """All rejects of ``web_logs`` or ``posts`` so far, with their reasons."""
+    rows = spark.read.parquet(os.path.join(out_dir, name))
+    return rows.where(F.col("outcome") == sinks.REJECTED).select(*REJECT_COLUMNS[name])
