@@ -148,3 +148,9 @@ def test_compiled_ids_equal_the_plain_ones():
         coder = training_order.PackingCoder(file.read())
     for text in ["", "a  b\n \nc's <|endoftext|> é日本", " " * 1_500_000 + "a", "x" * 20_000]:
         assert np.array_equal(coder.encode(text), coder.plain.encode([text])[0])
+
+
+def test_no_documents(spark):
+    """Empty tables give empty results."""
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert fingerprints.with_neighbour(docs, lambda texts, after: [], "n bigint").collect() == []

@@ -78,7 +78,7 @@ def with_neighbour(docs: DataFrame, compute: Callable[[list[str], list[str]], li
     )
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]  # a table may have no cuts
     docs = Bucketizer(splits=splits, inputCol="place_", outputCol="range").transform(
         docs.withColumn("place_", F.col("place").cast("double"))
     ).withColumn("guard", F.lit(False))
