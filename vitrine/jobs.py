@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import sinks
-from vitrine.common import fresh_dir, lake_dir, read_table
-from vitrine.operators import campaigns, governance, posts, quality, sentiment_model, transactions, weblogs
+from vitrine.common import cut_lineage, fresh_dir, lake_dir, read_table
+from vitrine.operators import (
+    campaigns, governance, overview, posts, quality, sentiment_model, sessions, transactions, weblogs,
+)
 from vitrine.plans import refresh, report
 from vitrine.streaming import clicks as stream_clicks
 from vitrine.sources import access_log, clicks, social_json, sql_dump
@@ -238,6 +240,22 @@ def lookup_weblog_hour(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.weblog_facets(hourly.where(F.col("timestamp") == F.lit(latest)))
 
 
+def weblog_facets(spark: SparkSession, root: str) -> DataFrame:
+    """The hours of February 2024 with their requests, errors and bytes."""
+    found = weblogs.weblog_facets(log_hourly_metrics(spark, root), year=2024, month=2)
+    return found.select("timestamp", "request_count", "error_count", "total_bytes")
+
+
+def weblog_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with unusually many or few requests or errors for their hour of day, outages included."""
+    return weblogs.traffic_anomalies(cut_lineage(log_hourly_metrics(spark, root)))
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's requests grouped into visits, which end at a pause of more than 30 minutes."""
+    return sessions.visitor_sessions(cut_lineage(distinct_log_entries(spark, root)))
+
+
 def weblog_totals_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Requests, errors and bytes of every hour, day and month."""
     return weblogs.totals_by_period(log_hourly_metrics(spark, root))
@@ -261,6 +279,12 @@ def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     return posts.dedup_posts(social_posts(spark, root))
 
 
+def mask_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts with e-mail and IPv4 addresses masked in their text, written as a table for analysts."""
+    masked = governance.mask_personal_data(social_posts(spark, root), "content")
+    return sinks.land(masked, os.path.join(lake_dir(spark, root, "governed"), "masked_posts"))
+
+
 def post_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Keyword sentiment per unique post."""
     return posts.post_sentiment(posts.dedup_posts(social_posts(spark, root)))
@@ -331,6 +355,31 @@ def lookup_campaign(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.list_campaigns_newest(one).drop("position")
 
 
+# ------------------------------------------------------------- all feeds
+
+
+def _first_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """First deliveries with their event time, cost and page."""
+    decoded = clicks.decode_messages(read_table(spark, root, "ad_click_messages"))
+    return campaigns.dedup_clicks(clicks.type_clicks(decoded).select(*clicks.TYPED_COLUMNS, "page_url"))
+
+
+def product_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's way from page views and ad clicks to purchases."""
+    return overview.product_funnel(
+        read_table(spark, root, "products"), distinct_log_entries(spark, root), _first_clicks(spark, root),
+        dedup_transactions(spark, root),
+    )
+
+
+def daily_business_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, web traffic, advertising and posts per day, written as a gold table."""
+    days = overview.daily_overview(
+        dedup_transactions(spark, root), distinct_log_entries(spark, root), _first_clicks(spark, root), gold_posts(spark, root)
+    )
+    return sinks.land(days, os.path.join(lake_dir(spark, root, "gold"), "daily_overview"), sinks.ZONE_CODECS["gold"])
+
+
 # ---------------------------------------------------------------- quality
 
 QUALITY_AS_OF = "2024-04-01"

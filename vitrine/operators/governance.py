@@ -184,6 +184,23 @@ EMAIL_PATTERN = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-
 IPV4_PATTERN = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?![0-9.])"
 
 
+# What is masked: addresses whose local part has letters of any script, and
+# IPv4 addresses that no digit or further number touches.  An address may follow
+# another one directly.
+MASKED_EMAIL = r"(?:\G|(?<![\p{L}0-9._%+-]))[\p{L}0-9._%+-]++@[A-Za-z0-9.-]*\.[A-Za-z]{2,}"
+OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+MASKED_IPV4 = rf"(?<![0-9])(?<![0-9]\.){OCTET}(?:\.{OCTET}){{3}}(?![0-9])(?!\.[0-9])"
+
+
+def mask_personal_data(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with every e-mail address in ``column`` replaced by ``[email]``, then every IPv4 address by ``[ip]``.
+
+    All other text stays as it is, and masking again changes nothing.
+    """
+    masked = F.regexp_replace(F.regexp_replace(column, MASKED_EMAIL, "[email]"), MASKED_IPV4, "[ip]")
+    return df.withColumn(column, masked)
+
+
 def detect_personal_data(df: DataFrame, columns: list[str], table: str) -> DataFrame:
     """Per column: values scanned and values holding an e-mail or IPv4 address."""
     agg = df.agg(

@@ -149,3 +149,27 @@ def weblog_facets(hourly: DataFrame, year: int | None = None, month: int | None
     return hourly.filter(cond).select(
         "timestamp", "year", "month", "day", "hour", "request_count", "error_count", "total_bytes"
     )
+
+
+def traffic_anomalies(hourly: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Hours whose requests or errors lie more than ``deviations`` standard deviations from the mean of their hour of day.
+
+    Hours without requests between the first and the last one count with zeros,
+    so outages show.  An hour of day with fewer than two dates, or with equal
+    values on all of them, has no anomalies.
+    """
+    span = hourly.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("timestamp"))
+    value = lambda column: F.coalesce(column, F.lit(0))
+    metrics = F.array(
+        F.struct(F.lit("requests").alias("metric"), value("request_count").alias("value")),
+        F.struct(F.lit("errors").alias("metric"), value("error_count").alias("value")),
+    )
+    hours = calendar.join(hourly, "timestamp", "left").select("timestamp", F.inline(metrics))
+    hours = hours.withColumn("hour", F.hour("timestamp"))
+    usual = hours.groupBy("metric", "hour").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    return (
+        hours.join(usual.where("sd > 0"), ["metric", "hour"])
+        .where(F.abs(F.col("value") - F.col("mean")) > deviations * F.col("sd"))
+        .select("timestamp", "metric", "value", "mean", ((F.col("value") - F.col("mean")) / F.col("sd")).alias("z_score"))
+    )
