@@ -76,3 +76,25 @@ def test_long_texts(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
+
+
+def test_copies_just_below_the_threshold(spark):
+    """Made-up copies of one text with several changed words each: few are similar to the text or to each other."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("aeioudnst") for _ in range(7))
+    base, other = ([word() for _ in range(90)] for _ in range(2))
+    texts = [base]
+    for i in range(500):
+        words = list(base)
+        if i % 5 == 0:  # a family within the family
+            words[20:45] = other[20:45]
+        if i % 7 == 0 and i > 20:  # a copy of a copy
+            words = list(rng.choice(texts))
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(len(words))] = word()
+        texts.append(words)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 4, 85).collect()
+    want = expected(rows, 4, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+    assert 50 < len({group for _, group in want.values()}) < 450

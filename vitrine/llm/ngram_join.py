@@ -14,8 +14,11 @@ if they share enough of their rarest shingles:
   then reach the smaller ``m`` of the two.
 * Large groups of near copies are joined through one pivot per shingle first: the
   text with the most common shingles, which is the likeliest origin of the others.
-  Afterwards only pairs from different groups are left to compare, so a group
-  of ``n`` copies costs about ``n`` comparisons, and no link between groups is lost.
+* Copies that are not quite similar enough to their pivot are described by their
+  difference from it.  Two of them differ by what only one of their differences
+  holds, so they can only be similar if these have much in common.  They are joined
+  on the rarest shingles of their differences; copies with unrelated changes
+  never meet, and a group of ``n`` copies costs about ``n`` comparisons.
 * Bit maps as long as the sets bound the overlap of a pair from above, which rules
   most other pairs out before any text is moved.
 """
@@ -26,7 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.common import fresh_dir
@@ -42,6 +45,10 @@ MOST_MATCHES = 4
 COMPARISON_COST = 20
 #: Bits in the map of a short text; longer ones get the next power of two from twice their shingles on.
 MAP_BITS = 2048
+#: Percentage of common shingles from which a text is described by its difference from a pivot.
+NEAR = 50
+#: How often the references of references are followed; each time doubles the distance.
+HOPS = 2
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -69,13 +76,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = profiles.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     maps = profiles.where("bits is not null").groupBy("key").agg(F.first("bits").alias("bits"))
 
-    def similar(pairs: DataFrame, name: str) -> DataFrame:
-        left = stored(_possible(pairs, postings, maps, percent), f"{name}-pairs")
-        return stored(_similar(left, classes, docs, shingle_words, percent), name)
-
-    stars = similar(_pivot_pairs(postings, percent), "stars")
-    rest = similar(_cross_pairs(postings, _labels(stars), percent), "rest")
-    components = connected_components(stars.unionByName(rest))
+    near = stored(_overlaps(_pivot_pairs(postings, percent), postings, maps).where(_reaches(NEAR)), "near")
+    described = near.join(_references(near), ["a", "b"], "left").withColumn("described", F.col("reference").isNotNull())
+    first = described.where(_reaches(percent) | F.col("described")).select("a", "b", "described")
+    compared = stored(_compare(first, classes, docs, shingle_words, percent), "compared")
+    stars = compared.where("linked").select("a", "b")
+
+    members = compared.where("difference IS NOT NULL").select(F.col("b").alias("key"), F.col("a").alias("reference"), "difference")
+    for hop in range(HOPS):
+        members = stored(_from_further(members), f"members-{hop}")
+    members = stored(_with_references(members, postings, stars), "members")
+    slacks = stored(_with_slack(members, percent), "slacks")
+    tokens = stored(_difference_tokens(slacks, percent), "tokens")
+    within = stored(_difference_pairs(tokens), "within")
+    between = stored(_cross_pairs(postings, members.select("key", F.col("reference").alias("label")), percent), "between")
+    left = stored(_overlaps(within.unionByName(between), postings, maps).where(_reaches(percent)).select("a", "b", F.lit(False).alias("described")), "left")
+    rest = _compare(left, classes, docs, shingle_words, percent).where("linked").select("a", "b")
+    sure = slacks.where("NOT outer AND key != closest.key").select(F.col("closest.key").alias("a"), F.col("key").alias("b"))
+    components = connected_components(stored(stars.unionByName(sure).unionByName(rest), "links"))
 
     grouped = (
         classes.join(components.withColumnRenamed("node", "key"), "key", "left")
@@ -248,8 +266,86 @@ def _cross_pairs(postings: DataFrame, labels: DataFrame, percent: int) -> DataFr
     )
 
 
-def _possible(pairs: DataFrame, postings: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap may be large enough.
+def _references(near: DataFrame) -> DataFrame:
+    """``(a, b, reference)``: for each class ``b`` the pivot ``a`` that most others are near, if that is more than are near ``b``."""
+    pivots = near.groupBy("a").agg(F.count("*").alias("links"))
+    own = pivots.select(F.col("a").alias("b"), F.col("links").alias("own"))
+    better = F.struct("links", "a") > F.struct(F.coalesce("own", F.lit(0)).alias("links"), F.col("b").alias("a"))
+    best = near.join(pivots, "a").join(own, "b", "left").where(better).groupBy("b").agg(F.max(F.struct("links", "a"))["a"].alias("a"))
+    return best.select("a", "b", F.lit(True).alias("reference"))
+
+
+def _from_further(members: DataFrame) -> DataFrame:
+    """Describe each class by its difference from its reference's own reference, if that has one."""
+    further = members.select(F.col("key").alias("reference"), F.col("reference").alias("further"), F.col("difference").alias("more"))
+    either = F.concat(F.array_except("difference", "more"), F.array_except("more", "difference"))
+    return members.join(further, "reference", "left").select(
+        "key", F.coalesce("further", "reference").alias("reference"), F.coalesce(either, "difference").alias("difference")
+    )
+
+
+def _with_references(members: DataFrame, postings: DataFrame, stars: DataFrame) -> DataFrame:
+    """``members`` and their references, which differ from themselves by nothing, with sizes and labels."""
+    roots = members.select(F.col("reference").alias("key")).distinct().join(members.select("key"), "key", "left_anti")
+    roots = roots.select("key", F.col("key").alias("reference"), F.array().cast("array<bigint>").alias("difference"))
+    sizes = postings.groupBy("key").agg(F.first("n").alias("n"))
+    return members.unionByName(roots).join(sizes, "key").join(_labels(stars), "key", "left").withColumn(
+        "label", F.coalesce("label", "key")
+    )
+
+
+def _with_slack(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with ``slack``, the ``closest`` class of the same reference, and ``outer``.
+
+    With ``d`` for the size of a difference and ``n`` for that of a set, the slack is
+    ``(100 + percent) * d - (100 - percent) * n``.  Two classes are certainly
+    similar if their slacks add up to 0 or less.  The class with the least
+    slack then has a link to both, so all but the ``outer`` classes are linked with it.
+    """
+    slack = (100 + percent) * F.size("difference").cast("long") - (100 - percent) * F.col("n")
+    rows = members.withColumn("slack", slack)
+    closest = rows.groupBy("reference").agg(F.min(F.struct("slack", "key")).alias("closest"))
+    return rows.join(closest, "reference").withColumn("outer", F.col("slack") + F.col("closest.slack") > 0)
+
+
+def _difference_tokens(slacks: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each difference that others share, in a common order with the rarest first.
+
+    To be similar, two classes that aren't certainly so must share a
+    ``2 * (100 + percent)``-th part of the sum of their slacks.  So they share one
+    of the first shingles, as the rest alone is not enough: ``for_outer`` says how many
+    to look at for any outer partner, ``for_inner`` for any other one.
+    """
+    least = slacks.where("outer").groupBy("reference").agg(F.min("slack").alias("least"))
+    share = lambda other: F.greatest(F.lit(1), F.ceil((F.col("slack") + other) / (2.0 * (100 + percent))))
+    places = lambda other: F.size("difference") + 1 - share(other)
+    tokens = slacks.join(least, "reference").select(
+        "reference", "key", "label", "outer", places(F.col("least")).alias("for_outer"),
+        places(F.col("closest.slack")).alias("for_inner"), F.explode("difference").alias("token"),
+    )
+    often = tokens.groupBy("reference", "token").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("often", "token"))
+    return tokens.join(often, ["reference", "token"]).withColumn("place", place).where("often > 1").drop("often")
+
+
+def _difference_pairs(tokens: DataFrame) -> DataFrame:
+    """Pairs of classes, one of them an outer one, that share one of those first shingles and aren't linked with one pivot."""
+    columns = ["key", "label", "outer", "for_outer", "for_inner", "place"]
+    x, y = (tokens.select("reference", "token", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "xy")
+    x, y = x.where("place_x <= for_outer_x"), y.where("outer_y AND place_y <= greatest(for_outer_y, for_inner_y)")
+    fits = (F.col("label_x") != F.col("label_y")) & F.when(
+        F.col("outer_x"), (F.col("key_x") < F.col("key_y")) & (F.col("place_y") <= F.col("for_outer_y"))
+    ).otherwise(F.col("place_y") <= F.col("for_inner_y"))
+    return x.join(y, ["reference", "token"]).where(fits).select(F.col("key_x").alias("a"), F.col("key_y").alias("b")).distinct()
+
+
+def _reaches(percent: int) -> Column:
+    """May a pair of ``_overlaps`` have that much in common?"""
+    return F.col("most") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("most")) * percent
+
+
+def _overlaps(pairs: DataFrame, postings: DataFrame, maps: DataFrame) -> DataFrame:
+    """``(a, b, n_a, n_b, most)``: how many shingles each pair has in common at most.
 
     Each bit that only one set has stands for at least one shingle that the
     other lacks.  Sizes of similar sets are so close that one map is at most
@@ -268,33 +364,39 @@ def _possible(pairs: DataFrame, postings: DataFrame, maps: DataFrame, percent: i
     return (
         pairs.join(a, pairs.a == a.key_a).join(b, pairs.b == b.key_b)
         .withColumns({"map_a": as_short("bits_a", "bits_b"), "map_b": as_short("bits_b", "bits_a")})
-        .withColumn("most", most)
-        .where(F.col("most") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("most")) * percent)
-        .select("a", "b")
+        .select("a", "b", "n_a", "n_b", most.alias("most"))
     )
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough, from one text of each class."""
+def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(a, b, linked, difference)`` from one whole text of each class.
+
+    ``difference`` holds the shingles that only one of the two has, for the pairs
+    where ``described`` is true.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(classes, "key")
     texts = rows_with(docs, wanted, "doc_id").select("key", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, None
         for batch in batches:
-            keep = []
             for part in row_groups(batch, "text_b"):
-                a, texts_a = part.column("a"), part.column("text_a")
+                linked, differences = [], []
+                a, texts_a, described = part.column("a"), part.column("text_a"), part.column("described").to_pylist()
                 for i, other in enumerate(shingle_sets(part.column("text_b"), shingle_words)):
                     if a[i] != last:
                         last, known = a[i], next(shingle_sets(texts_a.slice(i, 1), shingle_words))
                     both = len(np.intersect1d(known, other, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(known) + len(other) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                    linked.append(100 * both >= percent * (len(known) + len(other) - both))
+                    differences.append(np.setxor1d(known, other, assume_unique=True).astype(np.int64) if described[i] else None)
+                yield pa.record_batch(
+                    [part.column("a"), part.column("b"), pa.array(linked, pa.bool_()), pa.array(differences, pa.list_(pa.int64()))],
+                    names=["a", "b", "linked", "difference"],
+                )
 
     return (
         pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(compare, "a bigint, b bigint")
+        .select("a", "b", "described", "text_a", "text_b")
+        .mapInArrow(compare, "a bigint, b bigint, linked boolean, difference array<bigint>")
     )
