@@ -15,7 +15,6 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from vitrine.llm.columns import with_computed
+from vitrine.llm.stores import held
 
 #: The pieces that byte-level BPE never merges across.
 PIECES = regex.compile(
@@ -183,9 +183,8 @@ class ByteLevelBPE:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
 def _coder(definition: str) -> ByteLevelBPE:
-    return ByteLevelBPE(definition)
+    return held(("bpe", definition), lambda: ByteLevelBPE(definition))
 
 
 def shared_definition(df: DataFrame, tokenizer_file: str):

@@ -28,6 +28,7 @@ from vitrine.llm.counting import summed_tables
 from vitrine.llm.hashing import row_groups, span_hashes, text_bytes, word_hashes, word_spans
 from vitrine.llm.language import CLASSES, TEXT_BYTES, TRIPLES
 from vitrine.llm.lookup import rows_with
+from vitrine.llm.stores import release
 
 #: Labelled documents that the classifier learns from, about this many at most.
 TRAINING_ROWS = 20_000
@@ -37,7 +38,8 @@ BEGINNINGS = range(5, 9)
 LEAST_DOCUMENTS = 3
 #: How many times more often a telling word stands in a toxic document than in a clean one, at least.
 TYPICAL = 2
-REMEMBERED = 400_000
+#: Tokens that a task remembers with what they stand for, and their length at most.
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 
 #: Letters that a digit or symbol may stand for.
 READINGS = {
@@ -117,7 +119,9 @@ class Restorer(dict):
         if SPELLED.fullmatch(token):  # it may also be one word that no document has plainly, beside a one-letter word
             whole = self.decode(SEPARATORS.sub("", token).translate(LOOKALIKES))
             words = list(dict.fromkeys([*words, whole, whole[1:], whole[:-1]]))
-        self[token] = found = tuple(self.select(words))
+        found = tuple(self.select(words))
+        if len(token) <= REMEMBERED_LENGTH:
+            self[token] = found
         return found
 
     def restore(self, token: str) -> str:
@@ -253,6 +257,7 @@ def score(docs: DataFrame, labels: DataFrame, may_learn: Column) -> DataFrame:
 
     def judge(texts: pa.Array) -> list[pa.Array]:
         if not readers:
+            release()
             readers.append(Restorer(costs.value, lambda words: [f for f in features(words) if f in weights]))
         scores, evidence = [], []
         for text in texts.to_pylist():
