@@ -36,15 +36,20 @@ def drop_undetermined_language(spark: SparkSession, docs: DataFrame, sf_dir: str
     return _where(docs, lambda d: language.identify(d, known), F.col("score") >= 1 / 3)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a key for each row, written so that it stays the same."""
+    folder = fresh_dir(spark, "numbered-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80 % of five-word shingles, the one with the smallest identifier.
 
     Identifiers may be null or repeated, so rows are told apart by a key that is
     written with them.
     """
-    folder = fresh_dir(spark, "numbered-documents")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    rows = _numbered(spark, docs)
     groups = ngram_join.near_duplicates(
         rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, percent=80
     )
@@ -61,9 +66,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also with other numbers, names or units."""
-    found = decontaminate.contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, also with other numbers, names or units.
+
+    Identifiers may be null or repeated, so rows are told apart by a key.
+    """
+    rows = _numbered(spark, docs)
+    texts = rows.select(F.col("__row").alias("doc_id"), "text")
+    found = decontaminate.contaminated(texts, read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("__row")).distinct(), "__row", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
