@@ -15,6 +15,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.joins import left_join_spread
+
 # Retention period per zone, in months (days for the short raw periods).
 RETENTION = {
     "raw": ("days", 90),
@@ -38,7 +40,11 @@ def _norm(c: str) -> Column:
 
 
 def access_compliance(audit: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
-    """Per zone: accesses, those the group permission matrix allows, and the allowed share."""
+    """Per zone: accesses, those the group permission matrix allows, and the allowed share.
+
+    Accesses are counted per user, zone and action before they meet the
+    matrix, so a busy account is one row of each kind there.
+    """
     allowed = (
         members.select("user_id", "group_name")
         .join(grants.select("group_name", _norm("data_zone").alias("zone"), _norm("action_type").alias("action")), "group_name")
@@ -48,15 +54,17 @@ def access_compliance(audit: DataFrame, members: DataFrame, grants: DataFrame) -
         .distinct()
         .withColumn("_allowed", F.lit(True))
     )
-    rows = audit.select("user_id", _norm("data_zone").alias("zone"), _norm("action_type").alias("action"))
+    rows = audit.groupBy("user_id", _norm("data_zone").alias("zone"), _norm("action_type").alias("action")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
     matched = rows.join(
         allowed,
         (F.col("user_id") == F.col("_user")) & (F.col("zone") == F.col("_zone")) & (F.col("action") == F.col("_action")),
         "left",
     )
     agg = matched.groupBy(F.col("zone").alias("data_zone")).agg(
-        F.count(F.lit(1)).alias("total_accesses"),
-        F.count_if(F.coalesce("_allowed", F.lit(False))).alias("allowed_accesses"),
+        F.sum("n").alias("total_accesses"),
+        F.coalesce(F.sum(F.when(F.col("_allowed"), F.col("n"))), F.lit(0)).alias("allowed_accesses"),
     )
     return agg.select(
         "data_zone",
@@ -141,11 +149,15 @@ def subjects(requests: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def erase_subjects(requests: DataFrame, customers: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(customers, transactions)`` without the customers who asked for erasure."""
+    """``(customers, transactions)`` without the customers who asked for erasure.
+
+    The transactions of one customer, and those without any, are spread over several tasks.
+    """
     erased = subjects(requests_of(requests, "erasure"), customers).select("customer_id").distinct()
+    marked = left_join_spread(transactions, erased.withColumn("_erased", F.lit(True)), "customer_id")
     return (
         customers.join(erased, "customer_id", "left_anti").select(*customers.columns),
-        transactions.join(erased, "customer_id", "left_anti").select(*transactions.columns),
+        marked.where(F.col("_erased").isNull()).select(*transactions.columns),
     )
 
 
