@@ -291,8 +291,8 @@ def post_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advanced_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Model-based sentiment per unique post, learnt from keyword-labelled posts."""
-    return sentiment_model.model_sentiment(posts.dedup_posts(social_posts(spark, root)))
+    """Model-based sentiment per unique post, learnt from the posts that people have rated."""
+    return sentiment_model.model_sentiment(posts.dedup_posts(social_posts(spark, root)), read_table(spark, root, "post_labels"))
 
 
 def gold_posts(spark: SparkSession, root: str) -> DataFrame:
