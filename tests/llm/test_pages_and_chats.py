@@ -56,3 +56,34 @@ def test_edits_regenerations_and_escapes(spark):
     assert back == {1: [("user", "Hi </s> <|"), ("assistant", "right <\\|x </s>")], 2: [("", "")]}
     assert all("</s>" not in r.formatted for r in rendered.collect())
     assert chat.digest(rendered.limit(0)).collect() == []
+
+
+def test_elements_without_end_tags_end_where_the_next_one_starts():
+    cases = {
+        '<p class="ad">Buy<p>One<p>Two': "One\nTwo",
+        '<ul><li class="share">Share<li>One<ul><li>In<li class=ad>Buy</ul>more<li>Two</ul>': "One\nIn\nmore\nTwo",
+        '<table><tr><td class="ad">Buy<td>One<tr class="ad"><td>Buy<tr><td>Two</table>': "One\nTwo",
+        '<dl><dt class="promo">Buy<dd>One<dt>Two</dl>': "One\nTwo",
+        '<div class="header"><h1>Title</h1></div><div class="top header-ad">Buy</div><p>One</p>': "Title\nOne",
+    }
+    for inside, text in cases.items():
+        assert html_text.main_text(f"<html><body><article>{inside}</article></body></html>") == text
+
+
+def test_lists_of_links_within_an_article_are_left_out():
+    text = "<p>" + "A long paragraph of the main text. " * 17 + "</p>"
+    links = "<li><a href=/>Some other page</a></li>"
+    page = f"<article>{text * 3}<ul>{links * 6}</ul>{text}<p><a href=/>One link stays</a></p>{text}</article>"
+    found = html_text.main_text(page).split("\n")
+    assert len(found) == 6 and "One link stays" in found
+    # A page that is nothing but links has no line below its own spread.
+    assert html_text.main_text(f"<article><ul>{links * 6}</ul></article>").count("Some other page") == 6
+
+
+def test_page_text_with_repeated_rows_clashing_names_and_long_pages(spark):
+    long = "<p class=ad>x<p>" + "word " * 300_000 + "<div>" * 20_000
+    rows = [(1, long, "a"), (1, long, "a"), (2, "<td>" * 5_000 + "end", None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, tags string")
+    found = [(r.page_id, len(r.text), r.tags) for r in html_text.extract(pages).collect()]
+    assert sorted(found, key=str) == [(1, 1_499_999, "a"), (1, 1_499_999, "a"), (2, 3, None)]
+    assert html_text.extract(pages.limit(0)).collect() == []
