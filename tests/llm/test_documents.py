@@ -131,16 +131,30 @@ def test_neighbours_and_likeness(spark):
 def test_every_token_has_one_slot(spark):
     for count in (1, 2, 5, 64, 1000):
         assert sorted(training_order.permute(np.arange(count), count, 3)) == list(range(count))
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate([" ".join(CLEAN * 300)] * 5 + ODD)], "doc_id long, text string")
-    written = training_order.shards(docs, FILE, end_token=50256, key=1).cache()
-    rows = training_order.read_from(written).orderBy("slot").collect()
-    assert [r.slot for r in rows] == list(range(len(rows)))
-    tokens = np.concatenate([np.frombuffer(r.tokens, "<u2") for r in rows])
+
+
+def test_shards_hold_all_documents_in_the_order_of_the_key(spark, tmp_path):
     with open(FILE, encoding="utf-8") as file:
         coder = training_order.PackingCoder(file.read())
-    assert (tokens != 50256).sum() == sum(len(coder.encode(r.text)) for r in docs.collect() if r.text)
-    assert training_order.read_from(written, 3).count() == len(rows) - 3
-    assert training_order.shards(docs.limit(0), FILE, 50256, 1).collect() == []
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(CLEAN, k=rng.choice([3, 40, 3000])))) for i in range(60)]
+    rows += [(100 + i, text) for i, text in enumerate(ODD)] + [(3, "again"), (3, "again"), (None, "no number")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", F.lit("clash"))
+    # The plain way: everything in one row of tokens, cut and dealt.
+    ordered = sorted((i is not None, i or 0, text) for i, text in rows if text)
+    stream = np.concatenate([ids for *_, text in ordered for ids in (coder.encode(text), [50256])])
+    count = -(-len(stream) // training_order.SEQUENCE)
+    stream = np.append(stream, [50256] * (count * training_order.SEQUENCE - len(stream))).reshape(count, -1)
+    want = dict(zip(training_order.permute(np.arange(count), count, 1).tolist(), stream.tolist()))
+    for parts in (1, 7):
+        folder = str(tmp_path / str(parts))
+        training_order.write_shards(docs.repartition(parts), FILE, end_token=50256, key=1, folder=folder)
+        written = training_order.read_shards(spark, folder)
+        found = {r.slot: np.frombuffer(r.tokens, "<u2").tolist() for r in training_order.read_from(written).collect()}
+        assert found == want
+        assert training_order.read_from(written, 3).count() == count - 3
+    training_order.write_shards(docs.limit(0), FILE, 50256, 1, str(tmp_path / "none"))
+    assert training_order.read_shards(spark, str(tmp_path / "none")).collect() == []
 
 
 def test_compiled_ids_equal_the_plain_ones():

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.common import cut_lineage, read_table
+from vitrine.common import cut_lineage, fresh_dir, read_table
 from vitrine.llm import bpe, decontaminate, fingerprints, html_text, language, toxicity, training_order, url_rules
 from vitrine.llm.ngram_join import near_duplicates
 from vitrine.llm.part_codes import encode_vectors
@@ -39,7 +39,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def training_shards(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents and write their sequences in a keyed random order, as shards of fixed stride."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return training_order.shards(read_table(spark, root, "documents"), tokenizer, end_token=50256, key=2024)
+    folder = fresh_dir(spark, "training-shards")
+    training_order.write_shards(read_table(spark, root, "documents"), tokenizer, end_token=50256, key=2024, folder=folder)
+    return training_order.read_shards(spark, folder)
 
 
 def compared_fingerprints(spark: SparkSession, root: str) -> DataFrame:

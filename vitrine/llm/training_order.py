@@ -1,10 +1,12 @@
 """Write token sequences in a random but reproducible training order.
 
-Documents are encoded and packed into sequences of equal length.  A keyed
-Feistel network permutes their numbers: it is a bijection on a power of four,
-and walking a number through it until it falls below the count keeps it one on
-any count.  Sequences then go to shards of fixed stride by their new number, so
-a reader can start at any slot without an index.
+Documents are encoded in the order of their identifiers, as one long row of
+tokens, and cut into sequences of equal length.  A keyed Feistel network permutes
+the sequences' numbers: it is a bijection on a power of four, and walking a number
+through it until it falls below the count keeps it one on any count.  Ranges of
+the new numbers are then written as shards of fixed stride, so a reader can start
+at any slot without an index.  The order depends on the documents and the key
+only, not on how Spark splits the work.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.common import fresh_dir
@@ -26,6 +28,7 @@ from vitrine.llm.hashing import mix, row_groups
 SEQUENCE = 2048
 PER_SHARD = 512
 FEISTEL_ROUNDS = 6
+SHARD_ROWS = "shard bigint, first_slot bigint, n_sequences bigint, data binary"
 
 
 class PackingCoder:
@@ -67,90 +70,104 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def pack(docs: DataFrame, tokenizer_file: str, end_token: int) -> DataFrame:
-    """``(part, number, tokens)``: sequences of ``SEQUENCE`` ids as 16-bit little-endian integers.
+def token_runs(docs: DataFrame, tokenizer_file: str, end_token: int) -> DataFrame:
+    """``(part, start, tokens)``: runs of the one row of tokens that all documents make, as 16-bit little-endian integers.
 
-    Each document is followed by ``end_token``; one may go on in the next
-    sequence.  The last sequence of a task is filled up with ``end_token``.
-    Null and empty texts take no place.
+    Documents follow each other by ``doc_id``, then text, each followed by
+    ``end_token``.  ``part`` numbers the ranges of documents, and ``start`` is the
+    run's first place within its range.  Null and empty texts take no place.
+    Raises an error for ids above 65,535.
     """
     definition = shared_definition(docs, tokenizer_file)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, number = _coder(definition.value), 0
-        rest, end = np.zeros(0, np.int32), np.array([end_token], np.int32)
-
-        def rows(tokens: np.ndarray) -> pa.RecordBatch:
-            nonlocal number
-            found = [row.astype("<u2").tobytes() for row in tokens.reshape(-1, SEQUENCE)]
-            number += len(found)
-            return pa.record_batch(
-                [pa.array([TaskContext.get().partitionId()] * len(found), pa.int32()),
-                 pa.array(range(number - len(found), number), pa.int64()), pa.array(found, pa.binary())],
-                names=["part", "number", "tokens"],
-            )
-
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder, start, end = _coder(definition.value), 0, np.array([end_token], np.int32)
         for batch in batches:
-            for part in row_groups(batch, "text"):
-                texts = filter(None, part.column("text").to_pylist())
-                rest = np.concatenate([rest, *(ids for text in texts for ids in (coder.encode(text), end))])
-                full = len(rest) // SEQUENCE * SEQUENCE
-                yield rows(rest[:full])
-                rest = rest[full:]
-        if len(rest):
-            yield rows(np.concatenate([rest, np.repeat(end, SEQUENCE - len(rest))]))
-
-    return docs.select("text").mapInArrow(cut, "part int, number bigint, tokens binary")
+            for group in row_groups(batch, "text"):
+                run = np.concatenate([ids for text in group.column("text").to_pylist() for ids in (coder.encode(text), end)])
+                if run.max() > 0xFFFF:
+                    raise ValueError(f"token id {run.max()} doesn't fit in 16 bits")
+                yield pa.record_batch(
+                    [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([start], pa.int64()),
+                     pa.array([run.astype("<u2").tobytes()], pa.binary())],
+                    names=["part", "start", "tokens"],
+                )
+                start += len(run)
+
+    texts = docs.where("text != ''").select("doc_id", "text")
+    return texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").select("text").mapInArrow(
+        encode, "part int, start bigint, tokens binary"
+    )
 
 
-def shards(docs: DataFrame, tokenizer_file: str, end_token: int, key: int) -> DataFrame:
-    """``(shard, first_slot, n_sequences, data)``: all sequences of ``docs`` in the order that ``key`` gives.
+def write_shards(docs: DataFrame, tokenizer_file: str, end_token: int, key: int, folder: str) -> None:
+    """Write all sequences of ``docs`` under ``folder``, as Parquet rows ``(shard, first_slot, n_sequences, data)``.
 
-    ``data`` holds the sequences of slots ``first_slot`` and on, each in
-    ``2 * SEQUENCE`` bytes; every shard but the last has ``PER_SHARD`` of them.
+    The sequences stand in the order that ``key`` gives.  ``data`` holds those of
+    slots ``first_slot`` and on, each in ``2 * SEQUENCE`` bytes; every shard but the
+    last has ``PER_SHARD`` of them.  Each file holds a range of shards.  A document
+    may go on in the next sequence; the last one is filled up with ``end_token``.
     """
     spark = docs.sparkSession
-    folder = fresh_dir(spark, "training-order")
-    pack(docs, tokenizer_file, end_token).write.option("compression", "zstd").parquet(folder)
-    packed = spark.read.schema("part int, number bigint, tokens binary").parquet(folder)
-    firsts, count = [], 0
-    for row in packed.groupBy("part").count().orderBy("part").collect():  # one row for each task that packed
-        firsts.append((row.part, count))
-        count += row["count"]
-    numbered = packed.join(F.broadcast(spark.createDataFrame(firsts, "part int, first long")), "part").select(
-        (F.col("first") + F.col("number")).alias("number"), "tokens"
+    encoded = fresh_dir(spark, "encoded-documents")
+    token_runs(docs, tokenizer_file, end_token).write.option("compression", "zstd").parquet(encoded)
+    runs = spark.read.schema("part int, start bigint, tokens binary").parquet(encoded)
+    firsts, total = [], 0
+    sizes = runs.groupBy("part").agg(F.sum(F.octet_length("tokens") / 2).cast("long").alias("n"))
+    for row in sizes.orderBy("part").collect():  # one row for each task that encoded
+        firsts.append((row.part, total))
+        total += row.n
+    count = -(-total // SEQUENCE)
+    placed_runs = runs.join(F.broadcast(spark.createDataFrame(firsts, "part int, first long")), "part").select(
+        (F.col("first") + F.col("start")).alias("start"), "tokens"
     )
+    stride = 2 * SEQUENCE
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = permute(batch.column("number").to_numpy(), count, key)
-            yield pa.record_batch(
-                [pa.array(slots // PER_SHARD), pa.array(slots), batch.column("tokens")], names=["shard", "slot", "tokens"]
-            )
+            for start, tokens in zip(batch.column("start").to_pylist(), batch.column("tokens")):
+                tokens = tokens.as_py()
+                numbers = np.arange(start // SEQUENCE, -(-(start + len(tokens) // 2) // SEQUENCE))
+                cuts = np.append(numbers, numbers[-1] + 1) * stride - 2 * start
+                cuts = np.clip(cuts, 0, len(tokens))
+                slots = permute(numbers, count, key)
+                yield pa.record_batch(
+                    [pa.array(slots // PER_SHARD), pa.array(slots), pa.array(cuts[:-1] // 2 + start),
+                     pa.array([tokens[i:j] for i, j in zip(cuts, cuts[1:])], pa.binary())],
+                    names=["shard", "slot", "start", "tokens"],
+                )
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, first, parts = None, 0, []
+        shard, first, data = None, 0, bytearray()
+        end = np.array([end_token], "<u2").tobytes()
 
         def row() -> pa.RecordBatch:
+            data.extend(end * (-len(data) % stride // 2))
             return pa.record_batch(
-                [pa.array([shard]), pa.array([first]), pa.array([len(parts)]), pa.array([b"".join(parts)], pa.binary())],
+                [pa.array([shard]), pa.array([first]), pa.array([len(data) // stride]), pa.array([bytes(data)], pa.binary())],
                 names=["shard", "first_slot", "n_sequences", "data"],
             )
 
         for batch in batches:
-            for number, slot, tokens in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for number, slot, tokens in zip(*(batch.column(i).to_pylist() for i in (0, 1, 3))):
                 if number != shard:
-                    if parts:
+                    if data:
                         yield row()
-                    shard, first, parts = number, slot, []
-                parts.append(tokens)
-        if parts:
+                    shard, first, data = number, slot, bytearray()
+                # The one sequence that is not full may lie anywhere.
+                data.extend(end * (((slot - first) * stride - len(data)) // 2))
+                data.extend(tokens)
+        if data:
             yield row()
 
-    placed = numbered.mapInArrow(place, "shard bigint, slot bigint, tokens binary")
-    return placed.repartition("shard").sortWithinPartitions("shard", "slot").mapInArrow(
-        join, "shard bigint, first_slot bigint, n_sequences bigint, data binary"
-    )
+    pieces = placed_runs.mapInArrow(place, "shard bigint, slot bigint, start bigint, tokens binary")
+    shards = pieces.repartitionByRange("shard").sortWithinPartitions("shard", "slot", "start").mapInArrow(join, SHARD_ROWS)
+    shards.write.parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shards that ``write_shards`` wrote."""
+    return spark.read.schema(SHARD_ROWS).parquet(folder)
 
 
 def read_from(written: DataFrame, slot: int = 0) -> DataFrame:
