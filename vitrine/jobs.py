@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from vitrine import sinks
 from vitrine.common import cut_lineage, fresh_dir, lake_dir, read_table
+from vitrine.functions.columns import iso_instant
 from vitrine.operators import (
-    campaigns, governance, overview, posts, quality, sentiment_model, sessions, transactions, weblogs,
+    campaigns, feeds, governance, overview, posts, quality, recommendations, sentiment_model, sessions, transactions,
+    weblogs,
 )
 from vitrine.plans import refresh, report
 from vitrine.streaming import clicks as stream_clicks
@@ -380,6 +382,24 @@ def daily_business_overview(spark: SparkSession, root: str) -> DataFrame:
     return sinks.land(days, os.path.join(lake_dir(spark, root, "gold"), "daily_overview"), sinks.ZONE_CODECS["gold"])
 
 
+def feed_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Records per feed and day of arrival, and how long after their event time they arrived."""
+    lines = access_log.classify_log_lines(read_table(spark, root, "access_lines"), apply_offset=True)
+    files = social_json.classify_post_files(read_table(spark, root, "post_files")).where("file_reason IS NULL")
+    elements = files.select("received_at", F.inline("doc.posts")).where("post_id IS NOT NULL")
+    arrivals = (
+        lines.where("reject_reason IS NULL").select(F.lit("web_logs").alias("feed"), F.col("received_at").alias("arrived"), F.col("timestamp").alias("happened"))
+        .union(elements.select(F.lit("posts"), "received_at", iso_instant("timestamp")))
+        .union(typed_clicks(spark, root).select(F.lit("ad_clicks"), "broker_time", "event_time"))
+    )
+    return feeds.feed_delays(arrivals)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten products per catalogue product that the same customers buy unusually often."""
+    return recommendations.bought_together(dedup_transactions(spark, root), read_table(spark, root, "products"))
+
+
 # ---------------------------------------------------------------- quality
 
 QUALITY_AS_OF = "2024-04-01"
