@@ -161,7 +161,11 @@ def write_shards(docs: DataFrame, tokenizer_file: str, end_token: int, key: int,
             yield row()
 
     pieces = placed_runs.mapInArrow(place, "shard bigint, slot bigint, start bigint, tokens binary")
-    shards = pieces.repartitionByRange("shard").sortWithinPartitions("shard", "slot", "start").mapInArrow(join, SHARD_ROWS)
+    # Shards are equally large, so their ranges are known without sampling.
+    n_shards = max(1, -(-count // PER_SHARD))
+    ranges = min(n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = pieces.repartitionById(ranges, F.floor(F.col("shard") * ranges / n_shards).cast("int"))
+    shards = ranged.sortWithinPartitions("shard", "slot", "start").mapInArrow(join, SHARD_ROWS)
     shards.write.parquet(folder)
 
 
