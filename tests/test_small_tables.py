@@ -50,6 +50,29 @@ def test_spread_join_keeps_every_row_once(spark):
     assert len(found) == facts.count()
 
 
+def test_spread_join_copies_no_rows_and_splits_hot_keys(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    facts = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 10 < 8, 7, id % 1000) as k", "id as v")
+    dim = spark.range(2000).selectExpr("cast(id % 1000 as int) as k").distinct().selectExpr("k", "k as n")
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        joined = joins.left_join_spread(facts, dim, "k")
+        tasks = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        plan = joined._jdf.queryExecution().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert "Generate" not in plan
+    assert sum(r["count"] for r in tasks) == 200_000
+    assert max(r["count"] for r in tasks) < 100_000
+
+
 def test_reference_flags(spark):
     bought = spark.createDataFrame([(1, 7), (None, 7), (2, None), (1, 8)], "customer_id long, product_id long")
     customers = spark.createDataFrame([(1,), (1,)], "customer_id long")
