@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from vitrine import sinks
+from vitrine import jobs, sinks
 from vitrine.operators import governance, joins, quality, sentiment_model, weblogs
 
 
@@ -110,3 +111,12 @@ def test_sentiment_after_an_observed_query(spark):
     labelled = posts.withColumn("label", F.col("content").contains("good").cast("double"))
     model = sentiment_model.train_sentiment_model(labelled)
     assert sentiment_model.score_posts(model, posts).count() == 12
+
+
+def test_quality_report_looks_references_up_once(spark, data_dir, monkeypatch):
+    lookups = []
+    found = quality.with_reference_flags
+    monkeypatch.setattr(quality, "with_reference_flags", lambda *tables: lookups.append(1) or found(*tables))
+    items = jobs.transaction_quality_report(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(lookups) == 1
+    assert items.where("section = 'kpis'").count() == 5
