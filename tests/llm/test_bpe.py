@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -47,3 +48,16 @@ def test_long_and_short_words_merge_alike():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(docs, FILE), FILE).collect() == []
+
+
+def test_rows_are_decoded_together_and_known_pieces_merged_once(monkeypatch):
+    with open(FILE, encoding="utf-8") as file:
+        coder = ByteLevelBPE(file.read())
+    merged = []
+    merge = coder.merge
+    monkeypatch.setattr(coder, "merge", lambda pieces: merged.extend(pieces) or merge(pieces))
+    known, longer = (coder.encode([text])[0].tolist() for text in ("a known word", "a known, word"))
+    assert sorted(merged) == [" known", " word", ",", "a"]
+    cut = coder.encode(["中"])[0].tolist()[:1] if len(coder.encode(["中"])[0]) > 1 else [int(coder.byte_ids[0xE4])]
+    rows = pa.array([[1], known, None, [], cut, longer], pa.list_(pa.int32()))[1:]
+    assert coder.decode_all(rows).to_pylist() == ["a known word", "", "", "\ufffd", "a known, word"]

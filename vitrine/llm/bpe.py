@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -62,6 +63,7 @@ class ByteLevelBPE:
             self.token_bytes[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
         for token, i in added.items():
             self.token_bytes[i] = token.encode()
+        self.tokens = pa.array(self.token_bytes, pa.large_binary())
 
         self.byte_ids = np.array([vocabulary[letters[b]] for b in range(256)])
         self.gap = size  # stands beside the first and last part of a word; merges with nothing
@@ -107,9 +109,17 @@ class ByteLevelBPE:
         return [first, *[" " + word for word in rest]]
 
     def _learn(self, words: Iterable[str]) -> None:
-        pieces = {word: [word] if word[1:].isalpha() and word[0] == " " else PIECES.findall(word) for word in words}
-        ids = self.merge(list(set(chain.from_iterable(pieces.values()))))
-        self.words.update((word, b"".join(map(ids.__getitem__, found))) for word, found in pieces.items())
+        plain, mixed = set(), {}
+        for word in words:
+            if word[1:].isalpha() and word[0] == " ":
+                plain.add(word)
+            else:
+                mixed[word] = PIECES.findall(word)
+        # A piece is a word too, so those met before are not merged again.
+        plain.update(chain.from_iterable(mixed.values()))
+        self.words.update(self.merge(list(plain.difference(self.words))))
+        ids = self.words.__getitem__
+        self.words.update([(word, b"".join(map(ids, found))) for word, found in mixed.items() if len(found) != 1])
 
     def merge(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of each piece."""
@@ -180,7 +190,22 @@ class ByteLevelBPE:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each row of ids; a null gives ''."""
+        lengths = pc.fill_null(pc.list_value_length(ids), 0)
+        written = self.tokens.take(ids.flatten())
+        # The bytes of neighbouring tokens lie side by side, so a row's text is one stretch of them.
+        ends = np.frombuffer(written.buffers()[1], dtype=np.int64)[written.offset:][: len(written) + 1]
+        bounds = ends[np.cumsum([0, *lengths.to_numpy(zero_copy_only=False)])]
+        texts = pa.Array.from_buffers(
+            pa.large_binary(), len(ids), [None, pa.py_buffer(bounds.tobytes()), written.buffers()[2]]
+        )
+        try:
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # a text is no UTF-8
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
 
 def _coder(definition: str) -> ByteLevelBPE:
@@ -215,6 +240,6 @@ def decode_ids(df: DataFrame, tokenizer_file: str, column: str = "ids") -> DataF
 
     def decode(ids: pa.Array) -> list[pa.Array]:
         coder = _coder(definition.value)
-        return [pa.array([coder.decode(row or []) for row in ids.to_pylist()], pa.string())]
+        return [coder.decode_all(ids)]
 
     return with_computed(df, column, "decoded string", decode)
