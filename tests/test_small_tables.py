@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
+import tarfile
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from vitrine import jobs, sinks
 from vitrine.operators import governance, joins, quality, sentiment_model, weblogs
+from vitrine.sources.clicks import land_click_files
 
 
 def test_denied_accesses_merge_spellings(spark):
@@ -120,3 +123,23 @@ def test_quality_report_looks_references_up_once(spark, data_dir, monkeypatch):
     items = jobs.transaction_quality_report(spark, os.path.join(data_dir, "sf0.001"))
     assert len(lookups) == 1
     assert items.where("section = 'kpis'").count() == 5
+
+
+def test_packed_click_files_load_like_single_ones(spark, tmp_path):
+    # Click files made up for the test.
+    files = {"1.json": '{"click_id": "a",\n "ad_id": 7}', "more/2.json": '{"click_id": "b"}', "3.json": "no click", "4.json": ""}
+    (tmp_path / "packed").mkdir()
+    with tarfile.open(tmp_path / "packed" / "clicks.tar.gz", "w:gz") as archive:
+        for name, text in files.items():
+            member = tarfile.TarInfo(name)
+            member.size = len(text)
+            archive.addfile(member, io.BytesIO(text.encode()))
+    (tmp_path / "single" / "more").mkdir(parents=True)
+    for name, text in files.items():
+        (tmp_path / "single" / name.replace("more/", "")).write_text(text)
+    loaded = {
+        kind: sorted((r.click_id, r.ad_id, r.file_path[-6:]) for r in land_click_files(
+            spark, str(tmp_path / kind), str(tmp_path / f"{kind}-raw"), packed=kind == "packed").collect())
+        for kind in ("packed", "single")
+    }
+    assert loaded["packed"] == loaded["single"] == [("a", "7", "1.json"), ("b", None, "2.json")]
