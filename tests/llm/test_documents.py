@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontaminate, fingerprints, language, toxicity, training_order
+from vitrine.llm.counting import summed_tables
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [None, "", " \n", "12 34 !!", "word", "日本語"]
@@ -168,3 +169,16 @@ def test_no_documents(spark):
     """Empty tables give empty results."""
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert fingerprints.with_neighbour(docs, lambda texts, after: [], "n bigint").collect() == []
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    """Made-up texts of 100 KB: how many of them a worker holds depends on their length."""
+    docs = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+
+    def count(batches):
+        sizes = [batch.nbytes for batch in batches]
+        return {"largest": np.array([max(sizes)]), "all": np.array([sum(sizes)])}
+
+    found = summed_tables(docs, count, 1)
+    assert found["all"][0] >= 300 * 100_000
+    assert found["largest"][0] < 3_000_000

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from vitrine.llm.columns import map_batches
+
 BLOCK = 4096
 
 
@@ -43,7 +45,7 @@ def summed_tables(
         yield rows(total)
 
     out: dict[str, np.ndarray] = {}
-    summed = df.mapInArrow(partial, schema).repartition("name", "block").mapInArrow(add, schema)
+    summed = map_batches(map_batches(df, partial, schema).repartition("name", "block"), add, schema)
     for row in summed.toLocalIterator():
         table = out.setdefault(row.name, np.zeros(width, dtype=np.int64))
         part = np.frombuffer(row.counts, dtype=np.int64)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.common import fresh_dir
+from vitrine.llm.columns import map_batches
 from vitrine.llm.counting import summed_tables
 from vitrine.llm.hashing import (
     byte_flags, combine, mix, row_groups, span_hashes, text_bytes, word_hashes, word_spans,
@@ -160,7 +161,7 @@ def run_table(df: DataFrame, key: str, find: Callable[[pa.Array], Iterator[tuple
                     )
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "text").mapInArrow(build, f"{key} {kind}, run bigint, length int")
+    return map_batches(df.select(key, "text"), build, f"{key} {kind}, run bigint, length int")
 
 
 def verbatim(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def window_table(df: DataFrame, key: str, place: str, slots: str, present=None)
                 )
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "text").mapInArrow(build, f"{key} {kind}, window bigint, {place} bigint, {slots} array<bigint>")
+    return map_batches(df.select(key, "text"), build, f"{key} {kind}, window bigint, {place} bigint, {slots} array<bigint>")
 
 
 def marked(present: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ CLASSES = np.zeros(256, dtype=np.int32)
 CLASSES[65:91] = CLASSES[97:123] = np.arange(1, 27)
 CLASSES[128:] = 27 + np.arange(128) % 32
 TRIPLES = 64 ** 3
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 19
 
 
 def letter_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.common import fresh_dir
+from vitrine.llm.columns import map_batches
 from vitrine.llm.components import connected_components
 from vitrine.llm.counting import summed_tables
 from vitrine.llm.hashing import row_groups, shingle_sets
@@ -182,7 +183,8 @@ def _profiles(docs: DataFrame, counts, shingle_words: int, percent: int) -> Data
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(
+    return map_batches(
+        docs,
         profile,
         f"doc_id {kind}, key bigint, n_shingles bigint, matches int, prefix array<bigint>, bits array<bigint>, "
         "common float",
@@ -394,9 +396,9 @@ def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_word
                     names=["a", "b", "linked", "difference"],
                 )
 
-    return (
+    both_texts = (
         pairs.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
         .select("a", "b", "described", "text_a", "text_b")
-        .mapInArrow(compare, "a bigint, b bigint, linked boolean, difference array<bigint>")
     )
+    return map_batches(both_texts, compare, "a bigint, b bigint, linked boolean, difference array<bigint>")
