@@ -98,3 +98,10 @@ def test_copies_just_below_the_threshold(spark):
     want = expected(rows, 4, 85)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
     assert 50 < len({group for _, group in want.values()}) < 450
+
+
+def test_small_tables_are_not_broadcast_through_the_driver(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (3, "another text")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {1: 1, 2: 1, 3: 3}
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.common import cut_lineage
+from vitrine.llm.lookup import shuffle_join
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -41,13 +42,13 @@ def _large_star(known: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = known.unionByName(known.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _pairs(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return _pairs(shuffle_join(both.where("v > u"), least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(known: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = known.groupBy("u").agg(F.min("v").alias("m"))
-    moved = known.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = shuffle_join(known, least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _pairs(moved.unionByName(least.select("u", F.col("m").alias("v"))))
 
 

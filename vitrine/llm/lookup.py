@@ -1,4 +1,4 @@
-"""Fetch the rows of a large table that a list of keys names."""
+"""Join tables that grow with the corpus, and fetch the rows that a list of keys names."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 20
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``left.join(right, on, how)`` without a broadcast, however small ``right`` turns out to be.
+
+    A broadcast goes through the driver, which keeps it and a thread for it for
+    a while.  Operators of many joins would fill the driver's memory that way.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def rows_with(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """``table.join(wanted, key)``, moving little more of ``table`` than the wanted rows.
 

@@ -37,7 +37,7 @@ from vitrine.llm.columns import map_batches
 from vitrine.llm.components import connected_components
 from vitrine.llm.counting import summed_tables
 from vitrine.llm.hashing import row_groups, shingle_sets
-from vitrine.llm.lookup import rows_with
+from vitrine.llm.lookup import rows_with, shuffle_join
 
 #: Counters of the frequency table: 4 bytes each, whatever the corpus size.
 COUNTERS = 1 << 20
@@ -73,14 +73,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     counts = spark.sparkContext.broadcast(shingle_frequencies(docs, shingle_words))
     profiles = stored(_profiles(docs, counts, shingle_words, percent), "profiles")
+    counts.destroy()
     postings = stored(_shared_postings(profiles, percent), "postings")
     classes = profiles.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    maps = profiles.where("bits is not null").groupBy("key").agg(F.first("bits").alias("bits"))
+    maps = profiles.where("bits is not null").groupBy("key").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
 
-    near = stored(_overlaps(_pivot_pairs(postings, percent), postings, maps).where(_reaches(NEAR)), "near")
-    described = near.join(_references(near), ["a", "b"], "left").withColumn("described", F.col("reference").isNotNull())
-    first = described.where(_reaches(percent) | F.col("described")).select("a", "b", "described")
-    compared = stored(_compare(first, classes, docs, shingle_words, percent), "compared")
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        wanted = stored(shuffle_join(classes, keys, "key"), f"{name}-texts")
+        return stored(_compare(pairs, wanted, docs, shingle_words, percent), name)
+
+    near = stored(_overlaps(_pivot_pairs(postings, percent), maps).where(_reaches(NEAR)), "near")
+    described = shuffle_join(near, _references(near), ["a", "b"], "left").withColumn("described", F.col("reference").isNotNull())
+    first = stored(described.where(_reaches(percent) | F.col("described")).select("a", "b", "described"), "first")
+    compared = compare(first, "compared")
     stars = compared.where("linked").select("a", "b")
 
     members = compared.where("difference IS NOT NULL").select(F.col("b").alias("key"), F.col("a").alias("reference"), "difference")
@@ -91,18 +97,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     tokens = stored(_difference_tokens(slacks, percent), "tokens")
     within = stored(_difference_pairs(tokens), "within")
     between = stored(_cross_pairs(postings, members.select("key", F.col("reference").alias("label")), percent), "between")
-    left = stored(_overlaps(within.unionByName(between), postings, maps).where(_reaches(percent)).select("a", "b", F.lit(False).alias("described")), "left")
-    rest = _compare(left, classes, docs, shingle_words, percent).where("linked").select("a", "b")
+    left = stored(_overlaps(within.unionByName(between), maps).where(_reaches(percent)).select("a", "b", F.lit(False).alias("described")), "left")
+    rest = compare(left, "rest").where("linked").select("a", "b")
     sure = slacks.where("NOT outer AND key != closest.key").select(F.col("closest.key").alias("a"), F.col("key").alias("b"))
     components = connected_components(stored(stars.unionByName(sure).unionByName(rest), "links"))
 
     grouped = (
-        classes.join(components.withColumnRenamed("node", "key"), "key", "left")
+        shuffle_join(classes, components.withColumnRenamed("node", "key"), "key", "left")
         .withColumn("component", F.coalesce("component", "key"))
     )
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = grouped.join(least, "component").select("key", "component_id")
-    return profiles.join(ids, "key", "left").select(
+    ids = shuffle_join(grouped, least, "component").select("key", "component_id")
+    return shuffle_join(profiles, ids, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
@@ -223,7 +229,7 @@ def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
         F.max(F.struct("common", "key"))["key"].alias("a"), F.count("*").alias("size")
     ).where("size > 1")
     return (
-        rows.join(pivots, ["token", "band"])
+        shuffle_join(rows, pivots, ["token", "band"])
         .where("key != a")
         .groupBy("a", F.col("key").alias("b"))
         .agg(F.count("*").alias("shared"), F.max("matches").alias("matches"))
@@ -235,7 +241,7 @@ def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
 def _labels(stars: DataFrame) -> DataFrame:
     """For each class that is linked with a pivot, or is one, the pivot with the most links."""
     pivots = stars.groupBy("a").agg(F.count("*").alias("links"))
-    linked = stars.join(pivots, "a").select(F.col("b").alias("key"), "links", "a")
+    linked = shuffle_join(stars, pivots, "a").select(F.col("b").alias("key"), "links", "a")
     return (
         linked.unionByName(pivots.select(F.col("a").alias("key"), "links", "a"))
         .groupBy("key").agg(F.max(F.struct("links", "a"))["a"].alias("label"))
@@ -244,22 +250,21 @@ def _labels(stars: DataFrame) -> DataFrame:
 
 def _cross_pairs(postings: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes with different labels that share as many prefix shingles as either asks for."""
-    rows = postings.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    rows = shuffle_join(postings, labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     groups = rows.groupBy("token", "label").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     mixed = groups.groupBy("token").agg(F.count("*").alias("labels")).where("labels > 1").select("token")
-    groups = groups.join(mixed, "token")
+    groups = shuffle_join(groups, mixed, "token")
     a, b = (groups.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("label", "low", "high")]) for x in "ab")
     fits = lambda small, large: F.col(small) * 100 >= F.col(large) * percent
-    between = a.join(b, "token").where(F.col("label_a") < F.col("label_b")).where(
+    between = shuffle_join(a, b, "token").where(F.col("label_a") < F.col("label_b")).where(
         fits("high_a", "low_b") & fits("high_b", "low_a")
     )
     left, right = (
         rows.select("token", *[F.col(c).alias(f"{c}_{x}") for c in ("label", "key", "n", "matches")]) for x in "ab"
     )
+    first = shuffle_join(between.select("token", "label_a", "label_b"), left, ["token", "label_a"])
     return (
-        between.select("token", "label_a", "label_b")
-        .join(left, ["token", "label_a"])
-        .join(right, ["token", "label_b"])
+        shuffle_join(first, right, ["token", "label_b"])
         .where(fits("n_a", "n_b") & fits("n_b", "n_a"))
         .groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("matches"))
@@ -273,7 +278,8 @@ def _references(near: DataFrame) -> DataFrame:
     pivots = near.groupBy("a").agg(F.count("*").alias("links"))
     own = pivots.select(F.col("a").alias("b"), F.col("links").alias("own"))
     better = F.struct("links", "a") > F.struct(F.coalesce("own", F.lit(0)).alias("links"), F.col("b").alias("a"))
-    best = near.join(pivots, "a").join(own, "b", "left").where(better).groupBy("b").agg(F.max(F.struct("links", "a"))["a"].alias("a"))
+    counted = shuffle_join(shuffle_join(near, pivots, "a"), own, "b", "left")
+    best = counted.where(better).groupBy("b").agg(F.max(F.struct("links", "a"))["a"].alias("a"))
     return best.select("a", "b", F.lit(True).alias("reference"))
 
 
@@ -281,17 +287,18 @@ def _from_further(members: DataFrame) -> DataFrame:
     """Describe each class by its difference from its reference's own reference, if that has one."""
     further = members.select(F.col("key").alias("reference"), F.col("reference").alias("further"), F.col("difference").alias("more"))
     either = F.concat(F.array_except("difference", "more"), F.array_except("more", "difference"))
-    return members.join(further, "reference", "left").select(
+    return shuffle_join(members, further, "reference", "left").select(
         "key", F.coalesce("further", "reference").alias("reference"), F.coalesce(either, "difference").alias("difference")
     )
 
 
 def _with_references(members: DataFrame, postings: DataFrame, stars: DataFrame) -> DataFrame:
     """``members`` and their references, which differ from themselves by nothing, with sizes and labels."""
-    roots = members.select(F.col("reference").alias("key")).distinct().join(members.select("key"), "key", "left_anti")
+    roots = shuffle_join(members.select(F.col("reference").alias("key")).distinct(), members.select("key"), "key", "left_anti")
     roots = roots.select("key", F.col("key").alias("reference"), F.array().cast("array<bigint>").alias("difference"))
     sizes = postings.groupBy("key").agg(F.first("n").alias("n"))
-    return members.unionByName(roots).join(sizes, "key").join(_labels(stars), "key", "left").withColumn(
+    sized = shuffle_join(members.unionByName(roots), sizes, "key")
+    return shuffle_join(sized, _labels(stars), "key", "left").withColumn(
         "label", F.coalesce("label", "key")
     )
 
@@ -307,7 +314,7 @@ def _with_slack(members: DataFrame, percent: int) -> DataFrame:
     slack = (100 + percent) * F.size("difference").cast("long") - (100 - percent) * F.col("n")
     rows = members.withColumn("slack", slack)
     closest = rows.groupBy("reference").agg(F.min(F.struct("slack", "key")).alias("closest"))
-    return rows.join(closest, "reference").withColumn("outer", F.col("slack") + F.col("closest.slack") > 0)
+    return shuffle_join(rows, closest, "reference").withColumn("outer", F.col("slack") + F.col("closest.slack") > 0)
 
 
 def _difference_tokens(slacks: DataFrame, percent: int) -> DataFrame:
@@ -321,13 +328,13 @@ def _difference_tokens(slacks: DataFrame, percent: int) -> DataFrame:
     least = slacks.where("outer").groupBy("reference").agg(F.min("slack").alias("least"))
     share = lambda other: F.greatest(F.lit(1), F.ceil((F.col("slack") + other) / (2.0 * (100 + percent))))
     places = lambda other: F.size("difference") + 1 - share(other)
-    tokens = slacks.join(least, "reference").select(
+    tokens = shuffle_join(slacks, least, "reference").select(
         "reference", "key", "label", "outer", places(F.col("least")).alias("for_outer"),
         places(F.col("closest.slack")).alias("for_inner"), F.explode("difference").alias("token"),
     )
     often = tokens.groupBy("reference", "token").agg(F.count("*").alias("often"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("often", "token"))
-    return tokens.join(often, ["reference", "token"]).withColumn("place", place).where("often > 1").drop("often")
+    return shuffle_join(tokens, often, ["reference", "token"]).withColumn("place", place).where("often > 1").drop("often")
 
 
 def _difference_pairs(tokens: DataFrame) -> DataFrame:
@@ -338,7 +345,7 @@ def _difference_pairs(tokens: DataFrame) -> DataFrame:
     fits = (F.col("label_x") != F.col("label_y")) & F.when(
         F.col("outer_x"), (F.col("key_x") < F.col("key_y")) & (F.col("place_y") <= F.col("for_outer_y"))
     ).otherwise(F.col("place_y") <= F.col("for_inner_y"))
-    return x.join(y, ["reference", "token"]).where(fits).select(F.col("key_x").alias("a"), F.col("key_y").alias("b")).distinct()
+    return shuffle_join(x, y, ["reference", "token"]).where(fits).select(F.col("key_x").alias("a"), F.col("key_y").alias("b")).distinct()
 
 
 def _reaches(percent: int) -> Column:
@@ -346,15 +353,14 @@ def _reaches(percent: int) -> Column:
     return F.col("most") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("most")) * percent
 
 
-def _overlaps(pairs: DataFrame, postings: DataFrame, maps: DataFrame) -> DataFrame:
+def _overlaps(pairs: DataFrame, maps: DataFrame) -> DataFrame:
     """``(a, b, n_a, n_b, most)``: how many shingles each pair has in common at most.
 
     Each bit that only one set has stands for at least one shingle that the
     other lacks.  Sizes of similar sets are so close that one map is at most
     twice as long as the other; its halves are then laid over each other.
     """
-    sizes = postings.groupBy("key").agg(F.first("n").alias("n")).join(maps, "key")
-    a, b = (sizes.select(*[F.col(c).alias(f"{c}_{x}") for c in ("key", "n", "bits")]) for x in "ab")
+    a, b = (maps.select(F.col("key").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "bits")]) for x in "ab")
     half = lambda x: (F.size(x) / 2).cast("int")
     as_short = lambda x, y: F.when(F.size(x) <= F.size(y), F.col(x)).otherwise(
         F.zip_with(F.slice(x, 1, half(x)), F.slice(x, half(x) + 1, half(x)), lambda p, q: p.bitwiseOR(q))
@@ -364,19 +370,18 @@ def _overlaps(pairs: DataFrame, postings: DataFrame, maps: DataFrame) -> DataFra
     )
     most = F.least(F.col("n_a") - lacks("map_a", "map_b"), F.col("n_b") - lacks("map_b", "map_a"))
     return (
-        pairs.join(a, pairs.a == a.key_a).join(b, pairs.b == b.key_b)
+        shuffle_join(shuffle_join(pairs, a, "a"), b, "b")
         .withColumns({"map_a": as_short("bits_a", "bits_b"), "map_b": as_short("bits_b", "bits_a")})
         .select("a", "b", "n_a", "n_b", most.alias("most"))
     )
 
 
-def _compare(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``(a, b, linked, difference)`` from one whole text of each class.
+def _compare(pairs: DataFrame, wanted: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(a, b, linked, difference)`` from one whole text of each class; ``wanted`` has their keys and documents.
 
     ``difference`` holds the shingles that only one of the two has, for the pairs
     where ``described`` is true.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(classes, "key")
     texts = rows_with(docs, wanted, "doc_id").select("key", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
